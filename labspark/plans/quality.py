@@ -124,7 +124,7 @@ def _unique_violations(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _orphan_rows(tables: Mapping[str, DataFrame], child: str, column: str, parent: str, parent_key: str) -> DataFrame:
+def orphan_rows(tables: Mapping[str, DataFrame], child: str, column: str, parent: str, parent_key: str) -> DataFrame:
     """Child rows whose non-null key names no parent row."""
     keys = tables[parent].select(F.col(parent_key).alias(column)).filter(F.col(column).isNotNull()).distinct()
     rows = tables[child].filter(F.col(column).isNotNull())
@@ -177,7 +177,7 @@ def validate_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         if child not in VALIDATED_TABLES:
             continue
         key = _columns(child)[0]
-        orphans = _orphan_rows(tables, child, column, parent, parent_key)
+        orphans = orphan_rows(tables, child, column, parent, parent_key)
         parts.append(
             orphans.select(
                 F.lit(child).alias("table_name"), F.lit("reference").alias("rule"), F.lit(column).alias("column_name"),
