@@ -7,10 +7,12 @@ sorted within each range, and numbered by position inside the range plus the
 count of all earlier ranges.  The table of range counts has one row per range,
 so broadcasting it is bounded by the partition count, not by the data.
 
-Range bounds come from sampling, so the input is first checkpointed to the
-cluster's reliable checkpoint folder: the counting pass and the numbering pass
-then sample the same rows in the same order and agree on every bound, also
-when a lost executor forces a stage to be recomputed.
+Range bounds come from sampling, and Spark seeds that sampling per execution,
+so two passes over the same input may cut the ranges differently.  The rows
+are therefore tagged with their range and position once and checkpointed to
+the cluster's reliable checkpoint folder; the counting pass and the numbering
+pass both read those stored tags, also when a lost executor forces a later
+stage to be recomputed.
 """
 
 from __future__ import annotations
@@ -62,12 +64,13 @@ def number_rows(
     """
     ranges = ranges or range_count(df)
     keys = _sort_columns(order_by)
-    base = reliable_checkpoint(df)
-    ranged = base.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.select(
-        "*",
-        F.spark_partition_id().alias("_range"),
-        (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_pos"),
+    ranged = df.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys)
+    tagged = reliable_checkpoint(
+        ranged.select(
+            "*",
+            F.spark_partition_id().alias("_range"),
+            (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_pos"),
+        )
     )
     counts = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: the window runs over at most `ranges` rows.
