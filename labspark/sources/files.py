@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from labspark.functions.timeofday import normalize_time, time_is_valid
 from labspark.schemas import LAB_TABLES, TABLE_SCHEMAS, TIME_COLUMNS
@@ -72,16 +72,36 @@ def load_lab_tables(
     return spark.createDataFrame(counts, "table_name string, rows_in long, rows_out long, rows_rejected long")
 
 
-CSV_OPTIONS = {"header": "false", "sep": ",", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""', "dateFormat": "yyyy-MM-dd"}
+# Header-less comma-separated text: a null is an empty field, empty text is a
+# quoted empty field, quotes inside text are doubled, and spaces are kept.
+_CSV_COMMON = {"header": "false", "sep": ",", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd"}
+CSV_WRITE_OPTIONS = {
+    **_CSV_COMMON, "nullValue": "", "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+# On reading, a quoted empty field is first read as a NUL character (which
+# text columns never hold) and then turned back into empty text, so that it
+# stays distinct from an unquoted empty field, which is a null.
+_EMPTY_MARK = "\u0000"
+CSV_READ_OPTIONS = {**_CSV_COMMON, "multiLine": "true", "mode": "FAILFAST", "nullValue": "", "emptyValue": _EMPTY_MARK}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Header-less comma-separated text: nulls are empty fields, empty text is a quoted empty field."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Write a table as header-less delimited text (see ``CSV_WRITE_OPTIONS``)."""
+    df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+    """Read header-less delimited text written by :func:`write_csv` with a declared schema."""
+    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 EXPORTED_TABLES = [
