@@ -55,3 +55,23 @@ def t_tail_1df(x: Column) -> Column:
 def violation(condition: Column) -> Column:
     """``VIOLATION`` when the condition holds; ``OK`` when it fails or is null."""
     return F.when(condition, "VIOLATION").otherwise("OK")
+
+
+def mean_double(c: Column | str) -> Column:
+    """Unrounded mean as a double: the exact decimal sum divided by the count.
+
+    ``avg`` of a decimal rounds the mean to the column's scale plus four
+    places first; this keeps the full precision of a double.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col).cast("double") / F.count(col).cast("double")
+
+
+def mean_exact(c: Column | str) -> Column:
+    """Mean as a decimal with at least 14 places: the exact sum divided by the count.
+
+    Used before rounding a mean to a few places, so that the result is the
+    exact mean rounded once (``avg`` would round to 8 places first).
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col) / F.count(col).cast("decimal(20,0)")

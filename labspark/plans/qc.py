@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labspark.functions.dates import check_period, in_list, in_period, month_start
-from labspark.functions.stats import dec, flag_range, round_half_even, round_half_up, violation
+from labspark.functions.stats import dec, flag_range, mean_double, mean_exact, round_half_even, round_half_up, violation
 from labspark.functions.timeofday import time_seconds
 from labspark.operators.current import distinct_runs
 from labspark.operators.numbering import number_rows, number_small, reliable_checkpoint, with_previous
@@ -101,7 +101,7 @@ def qc_summary(qc_analytes, qc_values, analytes, analyzers) -> DataFrame:
     """
     series = series_catalogue(qc_analytes, analytes, analyzers)
     stats = distinct_runs(qc_values).groupBy("qc_analyte_id").agg(
-        F.avg("qc_value").alias("_mean"), F.stddev_samp("qc_value").alias("_sd")
+        mean_exact("qc_value").alias("_mean"), F.stddev_samp("qc_value").alias("_sd")
     )
     joined = stats.join(series, "qc_analyte_id", "inner").select(
         "qc_analyte_id",
@@ -136,7 +136,7 @@ def qc_cumulative(qc_analytes, qc_values, analytes, start=None, end=None, analyt
     """Mean and sample SD of runs per analyte and level within a period, rounded half to even to 1 place."""
     runs = _period_runs(qc_analytes, qc_values, analytes, start, end, analyte_names)
     return runs.groupBy("analyte_name", "qc_level").agg(
-        round_half_even(F.avg("qc_value"), 1).cast("double").alias("mean"),
+        round_half_even(mean_exact("qc_value"), 1).cast("double").alias("mean"),
         round_half_even(F.stddev_samp("qc_value"), 1).cast("double").alias("std"),
     )
 
@@ -149,7 +149,7 @@ def levey_jennings(qc_analytes, qc_values, analytes, start=None, end=None, analy
     """
     runs = _period_runs(qc_analytes, qc_values, analytes, start, end, analyte_names)
     stats = runs.groupBy("analyte_name", "qc_level").agg(
-        F.avg("qc_value").cast("double").alias("mean"), F.stddev_samp("qc_value").alias("_sd")
+        mean_double("qc_value").alias("mean"), F.stddev_samp("qc_value").alias("_sd")
     )
     out = runs.join(F.broadcast(stats), ["analyte_name", "qc_level"], "inner")
     return out.select(
@@ -312,21 +312,25 @@ def qc_monthly_stats(qc_analytes, qc_values) -> DataFrame:
         distinct_runs(qc_values)
         .withColumn("month", month_start(F.col("qc_date")))
         .groupBy("qc_analyte_id", "month")
-        .agg(F.count(F.lit(1)).alias("n_runs"), F.avg("qc_value").alias("_mean"), F.stddev_samp("qc_value").alias("sd"))
+        .agg(
+            F.count(F.lit(1)).alias("n_runs"),
+            F.sum("qc_value").alias("_sum"),
+            mean_double("qc_value").alias("mean"),
+            F.stddev_samp("qc_value").alias("sd"),
+        )
     )
     series = F.broadcast(qc_analytes.select("qc_analyte_id", "qc_mean"))
     joined = stats.join(series, "qc_analyte_id", "inner")
-    mean = F.col("_mean").cast("double")
+    # bias from the exact difference sum - n * assigned mean, divided once in doubles
+    target = F.col("n_runs").cast("decimal(20,0)") * F.col("qc_mean")
     return joined.select(
         "qc_analyte_id",
         "month",
         "n_runs",
-        mean.alias("mean"),
+        "mean",
         "sd",
-        (F.lit(100.0) * F.col("sd") / mean).alias("cv_pct"),
-        (F.lit(100.0) * (F.col("_mean") - F.col("qc_mean")).cast("double") / F.col("qc_mean").cast("double")).alias(
-            "bias_pct"
-        ),
+        (F.lit(100.0) * F.col("sd") / F.col("mean")).alias("cv_pct"),
+        (F.lit(100.0) * (F.col("_sum") - target).cast("double") / target.cast("double")).alias("bias_pct"),
     )
 
 
@@ -386,7 +390,7 @@ def qc_robust_limits(qc_values: DataFrame, k: int = 3, max_iterations: int = 100
         )
         stats = kept.groupBy("qc_analyte_id").agg(
             F.count(F.lit(1)).alias("n"),
-            F.avg("qc_value").cast("double").alias("m"),
+            mean_double("qc_value").alias("m"),
             F.stddev_samp("qc_value").alias("s"),
         )
         step = active.join(stats, "qc_analyte_id", "left")

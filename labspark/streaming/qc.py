@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labspark.functions.stats import flag_range, round_half_up
+from labspark.functions.stats import flag_range, mean_exact, round_half_up
 from labspark.functions.timeofday import conform_time
 from labspark.plans.qc import WESTGARD_COLUMNS, series_catalogue, westgard_runs
 from labspark.schemas import TABLE_SCHEMAS
@@ -65,7 +65,7 @@ def stream_qc_summary(
     t = LabTables(spark, catalogue_root)
     series = series_catalogue(t.qc_analytes, t.analytes, t.analyzers)
     stats = _runs_stream(spark, source_dir, file_glob, max_files_per_trigger).groupBy("qc_analyte_id").agg(
-        F.avg("qc_value").alias("_mean"), F.stddev_samp("qc_value").alias("_sd")
+        mean_exact("qc_value").alias("_mean"), F.stddev_samp("qc_value").alias("_sd")
     )
     target = f"{work_root.rstrip('/')}/qc_summary"
 
