@@ -2,7 +2,10 @@
 
 Times are stored as text.  The canonical form is ``HH:mm:ss``; feeds also
 write ``H:mm`` or ``H:mm:ss``.  Everything here is a native column expression,
-so it stays inside whole-stage code generation.
+so it stays inside whole-stage code generation.  Each row is matched against
+one regular expression (the shape check); the pieces are then taken with a
+plain split on ``:``, and the canonical text is built by padding, not by
+formatting numbers.
 """
 
 from __future__ import annotations
@@ -10,34 +13,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LOOSE_TIME = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?$"
-
-
-def _parts(c: Column) -> tuple[Column, Column, Column, Column]:
-    hours = F.regexp_extract(c, _LOOSE_TIME, 1).try_cast("int")
-    minutes = F.regexp_extract(c, _LOOSE_TIME, 2).try_cast("int")
-    secs_text = F.regexp_extract(c, _LOOSE_TIME, 3)
-    seconds = F.when(secs_text == "", F.lit(0)).otherwise(secs_text.try_cast("int"))
-    valid = c.rlike(_LOOSE_TIME) & (hours < 24) & (minutes < 60) & (seconds < 60)
-    return hours, minutes, seconds, valid
+# H:mm or H:mm:ss with hour 0-23, minutes and seconds 00-59.
+_LOOSE_TIME = r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
 
 
 def time_is_valid(c: Column) -> Column:
     """True for ``H:mm`` or ``H:mm:ss`` with hour 0-23 and minutes/seconds 0-59; null for null."""
-    _, _, _, valid = _parts(c)
-    return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(F.coalesce(valid, F.lit(False)))
+    return c.rlike(_LOOSE_TIME)
+
+
+def _pieces(c: Column) -> tuple[Column, Column, Column, Column]:
+    parts = F.split(c, ":", -1)
+    hour = F.element_at(parts, 1)
+    minute = F.element_at(parts, 2)
+    second = F.when(F.size(parts) == 3, F.element_at(parts, 3)).otherwise(F.lit("00"))
+    return time_is_valid(c), hour, minute, second
 
 
 def time_seconds(c: Column) -> Column:
     """Seconds after midnight, or null when the text is not a valid time."""
-    h, m, s, valid = _parts(c)
-    return F.when(valid, h * 3600 + m * 60 + s)
+    valid, h, m, s = _pieces(c)
+    return F.when(valid, h.cast("int") * 3600 + m.cast("int") * 60 + s.cast("int"))
 
 
 def normalize_time(c: Column) -> Column:
     """``HH:mm:ss`` text for a valid time, else null."""
-    h, m, s, valid = _parts(c)
-    return F.when(valid, F.format_string("%02d:%02d:%02d", h, m, s))
+    valid, h, m, s = _pieces(c)
+    return F.when(valid, F.concat(F.lpad(h, 2, "0"), F.lit(":"), m, F.lit(":"), s))
 
 
 def conform_time(c: Column) -> Column:
@@ -47,8 +49,8 @@ def conform_time(c: Column) -> Column:
 
 def hour_minute(c: Column) -> Column:
     """``HH:mm`` text of a valid time (seconds dropped), else null."""
-    h, m, _, valid = _parts(c)
-    return F.when(valid, F.format_string("%02d:%02d", h, m))
+    valid, h, m, _ = _pieces(c)
+    return F.when(valid, F.concat(F.lpad(h, 2, "0"), F.lit(":"), m))
 
 
 def epoch_seconds(date_col: Column, time_col: Column) -> Column:

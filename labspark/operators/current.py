@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labspark.functions.timeofday import conform_time, time_seconds
+from labspark.functions.timeofday import conform_time, normalize_time
 
 TEST_COLUMNS = ["test_id", "employee_id", "analyte_id", "order_id", "result", "result_date", "result_time"]
 
@@ -47,18 +47,24 @@ def current_tests(customer_tests: DataFrame) -> DataFrame:
     idempotent and ignores input order, so merging its own output together with
     any part of the feed changes nothing.
     """
-    secs = time_seconds(F.col("result_time"))
+    # The canonical HH:mm:ss text sorts chronologically, so it is parsed once
+    # and serves both as the ordering key and as the output value.
+    canonical = normalize_time(F.col("result_time"))
     w = Window.partitionBy("test_id").orderBy(
         F.col("result_date").desc_nulls_last(),
-        secs.desc_nulls_last(),
+        F.col("_canonical").desc_nulls_last(),
         F.col("result").isNotNull().desc(),
         F.col("result").desc_nulls_last(),
         F.col("employee_id").asc_nulls_last(),
         F.col("analyte_id").asc_nulls_last(),
         F.col("order_id").asc_nulls_last(),
     )
-    ranked = customer_tests.select(*TEST_COLUMNS).withColumn("_rn", F.row_number().over(w))
+    # Shuffle on the test id first: the window needs exactly this distribution,
+    # and the parsing and sorting then run in every reduce task rather than in
+    # the scan tasks.
+    by_test = customer_tests.select(*TEST_COLUMNS).repartition("test_id")
+    ranked = by_test.select(*TEST_COLUMNS, canonical.alias("_canonical")).withColumn("_rn", F.row_number().over(w))
     return ranked.filter("_rn = 1").select(
         *[F.col(c) for c in TEST_COLUMNS if c != "result_time"],
-        conform_time(F.col("result_time")).alias("result_time"),
-    ).select(*TEST_COLUMNS)
+        F.coalesce(F.col("_canonical"), F.col("result_time")).alias("result_time"),
+    )

@@ -109,11 +109,22 @@ EXPORTED_TABLES = [
 ]
 
 
+def same_rows(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two frames hold the same multiset of rows.
+
+    Each row is counted +1 on the left and -1 on the right and the counts are
+    summed per distinct row: a single, partially aggregated shuffle.
+    """
+    cols = left.columns
+    tagged = left.select(*cols, F.lit(1).alias("_side")).unionByName(right.select(*cols, F.lit(-1).alias("_side")))
+    return tagged.groupBy(*cols).agg(F.sum("_side").alias("_net")).filter(F.col("_net") != 0).isEmpty()
+
+
 def export_tables_csv(spark: SparkSession, root: str, target_root: str, names: Iterable[str] = EXPORTED_TABLES) -> DataFrame:
     """Export each table as header-less CSV in its own folder, then read it back and compare.
 
-    The comparison is an exact multiset check (``exceptAll`` both ways), so a
-    lost, duplicated or altered row fails the export.
+    The comparison is an exact multiset check (:func:`same_rows`), so a lost,
+    duplicated or altered row fails the export.
     """
     results = []
     for name in names:
@@ -122,7 +133,7 @@ def export_tables_csv(spark: SparkSession, root: str, target_root: str, names: I
         out = f"{target_root.rstrip('/')}/{name}"
         write_csv(df, out)
         back = read_csv(spark, out, schema)
-        if not (df.exceptAll(back).isEmpty() and back.exceptAll(df).isEmpty()):
+        if not same_rows(df, back):
             raise ValueError(f"{name}: the exported text does not read back to the same rows")
         results.append((name, back.count()))
     return spark.createDataFrame(results, "table_name string, rows_written long")

@@ -143,13 +143,17 @@ PATIENT_COLUMNS = TABLE_SCHEMAS["patients"].fieldNames()
 CONTACT_COLUMNS = TABLE_SCHEMAS["contacts"].fieldNames()
 
 
-def place_request_batch(spark: SparkSession, t: LabTables, requests: DataFrame, work_root: str, batch_id: int, test_floor: int) -> None:
+def place_request_batch(
+    spark: SparkSession, t: LabTables, requests: DataFrame, work_root: str, batch_id: int, test_floor: int,
+    refresh_reports: bool = True,
+) -> None:
     """Place one batch of requests against the stored tables plus everything earlier batches added.
 
     Rejected requests are quarantined with a reason; new patients and
     contacts, orders, charges, samples and pending tests are appended as batch
     ``batch_id``; the new orders are validated against their parents before
-    anything is appended; finally the reports the new rows touch are rebuilt.
+    anything is appended; finally, unless ``refresh_reports`` is off, the
+    reports the new rows touch are rebuilt.
     """
     seen = lake.read_batches(spark, _dir(work_root, "requests"), TABLE_SCHEMAS["intake"], before=batch_id)
     fresh = intake.distinct_requests(requests).join(seen.select("request_id"), "request_id", "left_anti")
@@ -179,7 +183,8 @@ def place_request_batch(spark: SparkSession, t: LabTables, requests: DataFrame,
     lake.append_batch(placed, _dir(work_root, "placed"), batch_id)
     fan_out_orders(spark, t, new_orders, work_root, batch_id, test_floor)
     lake.append_batch(fresh.select(*TABLE_SCHEMAS["intake"].fieldNames()), _dir(work_root, "requests"), batch_id)
-    refresh_after_batch(spark, t, work_root, batch_id)
+    if refresh_reports:
+        refresh_after_batch(spark, t, work_root, batch_id)
 
 
 def current_view(spark: SparkSession, t: LabTables, work_root: str, upto: int | None = None) -> SimpleNamespace:
@@ -215,19 +220,22 @@ def place_orders_to(spark: SparkSession, root: str, work_root: str) -> DataFrame
 
 def stream_place_orders(
     spark: SparkSession, source_dir: str, tables_root: str, work_root: str,
-    file_glob: str | None = None, max_files_per_trigger: int | None = None,
+    file_glob: str | None = None, max_files_per_trigger: int | None = None, refresh_each_batch: bool = False,
 ) -> DataFrame:
     """Place orders continuously as requests arrive; returns every order placed so far.
 
     Each request is matched against the stored tables plus the patients and
     contacts registered by earlier batches; a request id seen before is ignored.
+    Reports are rebuilt after each batch only with ``refresh_each_batch``
+    (a scheduled :func:`labspark.plans.refresh.refresh_reports` over the
+    current view is the cheaper choice for a busy stream).
     """
     t = LabTables(spark, tables_root)
     test_floor = max_id(t.customer_tests, "test_id") + 1
     stream = stream_table(spark, source_dir, "intake", file_glob, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        place_request_batch(spark, t, batch, work_root, batch_id, test_floor)
+        place_request_batch(spark, t, batch, work_root, batch_id, test_floor, refresh_reports=refresh_each_batch)
 
     run_available(stream.writeStream.foreachBatch(persisted_batch(process)), _dir(work_root, "_checkpoints/place_orders"))
     return lake.read_batches(spark, _dir(work_root, "placed"), PLACED_SCHEMA)

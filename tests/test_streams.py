@@ -142,3 +142,46 @@ def test_stream_order_fanout_counts(spark, small_root):
     for r in got.collect():
         assert r["n_pending_tests"] == sizes.get(panel[r["order_id"]], 0)
         assert r["n_samples"] in (0, 1)
+
+
+def test_stream_place_orders_one_batch_equals_batch_job(spark, small_root):
+    from labspark.plans import intake as intake_plans
+
+    root = small_root
+    source = tempfile.mkdtemp(prefix="run-source-", dir="/tmp")
+    os.link(os.path.join(root, "intake.parquet"), os.path.join(source, "intake.parquet"))
+    got = stream_orders.stream_place_orders(spark, source, root, tempfile.mkdtemp(prefix="run-work-", dir="/tmp"))
+    t = LabTables(spark, root)
+    want, _ = intake_plans.place_orders(t.intake, t.patients, t.contacts, t.panels, t.lab_orders)
+    _same(got, want, [])
+
+
+def test_stream_place_orders_over_batches(spark, odd_root):
+    from labspark.plans import intake as intake_plans
+
+    root = odd_root
+    got = _drain_twice(
+        lambda source, work: stream_orders.stream_place_orders(spark, source, root, work, max_files_per_trigger=1),
+        root, "intake", "request_id",
+    ).collect()
+    t = LabTables(spark, root)
+    want, _ = intake_plans.place_orders(t.intake, t.patients, t.contacts, t.panels, t.lab_orders)
+    assert {(r["request_id"], r["panel_id"]) for r in got} == {(r["request_id"], r["panel_id"]) for r in want.collect()}
+    top = t.lab_orders.agg(F.max("order_id")).first()[0]
+    assert len({r["order_id"] for r in got}) == len(got) and min(r["order_id"] for r in got) > top
+    per_request = {}
+    for r in got:
+        per_request.setdefault(r["request_id"], set()).add(r["customer_id"])
+    assert all(len(v) == 1 for v in per_request.values())
+
+
+def test_place_orders_commit_is_idempotent(spark, small_root):
+    work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
+    first = stream_orders.place_orders_to(spark, small_root, work).collect()
+    again = stream_orders.place_orders_to(spark, small_root, work).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    from labspark.sources import lake
+
+    assert lake.read_latest(spark, os.path.join(work, "reports", "customer_report")) is not None
+    rejected = lake.read_batches(spark, os.path.join(work, "rejected_requests"), "request_id long, reject_reason string")
+    assert rejected.filter(F.col("reject_reason").isNull()).isEmpty()
