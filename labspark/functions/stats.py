@@ -75,3 +75,8 @@ def mean_exact(c: Column | str) -> Column:
     """
     col = F.col(c) if isinstance(c, str) else c
     return F.sum(col) / F.count(col).cast("decimal(20,0)")
+
+
+def round_stat(c: Column, places: int, half_even: bool = False) -> Column:
+    """Round a statistic: half away from zero (SQL reports) or half to even (pandas reports)."""
+    return round_half_even(c, places) if half_even else round_half_up(c, places)

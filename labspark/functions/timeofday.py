@@ -62,3 +62,9 @@ def epoch_seconds(date_col: Column, time_col: Column) -> Column:
 def time_text_of(ts: Column) -> Column:
     """``HH:mm:ss`` text of a timestamp."""
     return F.date_format(ts, "HH:mm:ss")
+
+
+def format_date_time(df, date_col: str, time_col: str, seconds: bool = False):
+    """The date written ``yyyy-MM-dd`` and the time ``HH:mm`` (or ``HH:mm:ss``), in place."""
+    time_text = normalize_time(F.col(time_col)) if seconds else hour_minute(F.col(time_col))
+    return df.withColumn(date_col, F.date_format(F.col(date_col), "yyyy-MM-dd")).withColumn(time_col, time_text)

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labspark.functions.dates import check_period, in_list, in_period, month_start
-from labspark.functions.stats import dec, flag_range, mean_double, mean_exact, round_half_even, round_half_up, violation
+from labspark.functions import westgard as wg
+from labspark.functions.stats import dec, flag_range, mean_double, mean_exact, round_half_even, round_half_up
 from labspark.functions.timeofday import time_seconds
 from labspark.operators.current import distinct_runs
 from labspark.operators.numbering import number_rows, number_small, reliable_checkpoint, with_previous
@@ -187,15 +188,12 @@ def westgard_runs(qc_analytes, qc_values, analytes) -> DataFrame:
         )
     )
     runs = distinct_runs(qc_values).join(series, "qc_analyte_id", "inner")
-    width = F.abs(F.col("qc_range_low") - F.col("qc_mean"))  # 2 * one_sd, exact
     runs = runs.select(
         "*",
-        (F.col("qc_value") - F.col("qc_mean")).alias("_d"),
-        width.alias("_w"),
+        wg.deviation(F.col("qc_value"), F.col("qc_mean")).alias("_d"),
+        wg.width(F.col("qc_range_low"), F.col("qc_mean")).alias("_w"),
         time_seconds(F.col("qc_time")).alias("_secs"),
-    ).withColumn(
-        "sdi", F.when(F.col("_w") != 0, (F.col("_d").cast("double") * 2.0) / F.col("_w").cast("double"))
-    )
+    ).withColumn("sdi", wg.sdi(F.col("_d"), F.col("_w")))
     runs = with_previous(
         runs,
         ["qc_analyte_id"],
@@ -203,13 +201,6 @@ def westgard_runs(qc_analytes, qc_values, analytes) -> DataFrame:
         ["qc_value_id", "_d", "sdi"],
     )
     d, w, pd = F.col("_d"), F.col("_w"), F.col("prev__d")
-    three = dec(3)
-    two = dec(2)
-
-    def upper_band(x):
-        return (x > w) & (x * two < w * three)
-
-    same_side_band = (upper_band(d) & upper_band(pd)) | (upper_band(-d) & upper_band(-pd))
     return runs.select(
         "qc_value_id",
         "qc_analyte_id",
@@ -220,15 +211,13 @@ def westgard_runs(qc_analytes, qc_values, analytes) -> DataFrame:
         "analyte_name",
         "qc_value",
         "qc_mean",
-        (F.col("_w").cast("double") / 2.0).alias("one_sd"),
+        wg.one_sd(w).alias("one_sd"),
         "sdi",
-        F.when(F.col("prev_qc_value_id").isNull(), F.lit(0.0))
-        .otherwise(F.col("prev_sdi") - F.col("sdi"))
-        .alias("delta_sdi"),
-        violation(F.abs(d) > w).alias("rule_1_2s"),
-        violation(same_side_band).alias("rule_2_2s"),
-        violation(F.abs(d) * two > w * three).alias("rule_1_3s"),
-        violation(F.abs(pd - d) > w * two).alias("rule_r_4s"),
+        wg.delta_sdi(F.col("prev_sdi"), F.col("sdi"), F.col("prev_qc_value_id").isNotNull()).alias("delta_sdi"),
+        wg.rule_1_2s(d, w).alias("rule_1_2s"),
+        wg.rule_2_2s(d, pd, w).alias("rule_2_2s"),
+        wg.rule_1_3s(d, w).alias("rule_1_3s"),
+        wg.rule_r_4s(d, pd, w).alias("rule_r_4s"),
     )
 
 
@@ -271,7 +260,7 @@ def westgard_report(qc_analytes, qc_values, analytes, analyte_names=None) -> Dat
         "analyte_name",
         F.lit(None).cast("decimal(18,4)").alias("qc_value"),
         "qc_mean",
-        (F.abs(F.col("qc_range_low") - F.col("qc_mean")).cast("double") / 2.0).alias("one_sd"),
+        wg.one_sd(wg.width(F.col("qc_range_low"), F.col("qc_mean"))).alias("one_sd"),
         F.lit(None).cast("double").alias("sdi"),
         F.lit(None).cast("double").alias("delta_sdi"),
         *[F.lit("OK").alias(r) for r in ["rule_1_2s", "rule_2_2s", "rule_1_3s", "rule_r_4s"]],

@@ -76,6 +76,57 @@ def non_empty_columns(name: str) -> list[str]:
     return []
 
 
+# The strict rule set: id ranges and the fixed value lists of the original
+# laboratory schema.  Its catalogue lists name that laboratory's instruments,
+# tubes and sites, so the set is opt-in.
+ID_LOW, ID_HIGH = 100000, 999999
+STRICT_ID_RANGES = {
+    "qc_analytes": {"qc_analyte_id": (100000, 100081), "qc_panel_id": (100000, 100027), "analyte_id": (100000, 100027), "panel_id": (100000, 100006)},
+    "qc_values": {"qc_value_id": (ID_LOW, ID_HIGH), "qc_analyte_id": (100000, 100081)},
+    "panels": {"panel_id": (100000, 100007), "container_id": (1000, 1040)},
+    "analytes": {"analyte_id": (100000, 100027), "panel_id": (ID_LOW, ID_HIGH)},
+    "samples": {"barcode_id": (ID_LOW, ID_HIGH), "order_id": (ID_LOW, ID_HIGH), "employee_id": (ID_LOW, ID_HIGH), "customer_id": (ID_LOW, ID_HIGH)},
+    "employees": {"employee_id": (ID_LOW, ID_HIGH), "contact_id": (ID_LOW, ID_HIGH), "record_id": (ID_LOW, ID_HIGH)},
+    "contacts": {"contact_id": (ID_LOW, ID_HIGH)},
+}
+# Instrument serial numbers, makes and models; tube types, colours and sample
+# types; panel names; units; employee sites, managers and departments.
+STRICT_SERIAL_IDS = ["SN100000", "SN100100", "SN100300", "SN100200"]
+STRICT_MAKES = ["Roche", "ACL", "Sysmex"]
+STRICT_MODELS = ["Cobas_C", "Cobas_I", "Tops", "H1000"]
+STRICT_CONTAINER_TYPES = ["tube"]
+STRICT_CONTAINER_COLORS = ["blue", "red", "lavendar"]
+STRICT_SAMPLE_TYPES = ["plasma", "serum", "whole blood"]
+STRICT_PANEL_NAMES = ["BMP", "LIVER", "RENAL", "DIABETES", "LIPID", "CBC", "COAG"]
+STRICT_UNITS = ["mg/dL", "sec", "g/dL", "%", "U/L", "/mL", "mmol/L", "g/L", "mL/min/1.73 m²"]
+STRICT_SITES = ["100541", "100542", "100543", "100544", "100545"]
+STRICT_MANAGERS = ["Not Applicable", "100000", "100001"]
+STRICT_DEPARTMENTS = ["specimen collection", "laboratory"]
+STRICT_LISTS = {
+    "analyzers": {"serial_id": STRICT_SERIAL_IDS, "make": STRICT_MAKES, "model": STRICT_MODELS},
+    "qc_analytes": {"serial_id": STRICT_SERIAL_IDS},
+    "analytes": {"serial_id": STRICT_SERIAL_IDS, "units_of_measure": STRICT_UNITS},
+    "panels": {
+        "container_type": STRICT_CONTAINER_TYPES, "container_color": STRICT_CONTAINER_COLORS,
+        "sample_type": STRICT_SAMPLE_TYPES, "panel_name": STRICT_PANEL_NAMES,
+    },
+    "employees": {"location_site": STRICT_SITES, "manager_id": STRICT_MANAGERS, "department": STRICT_DEPARTMENTS},
+}
+
+
+def strict_rules(name: str) -> list[tuple[str, str, Column]]:
+    """Opt-in id ranges, fixed lists and numeric-text checks."""
+    rules: list[tuple[str, str, Column]] = []
+    for col, (lo, hi) in STRICT_ID_RANGES.get(name, {}).items():
+        rules.append(("range", col, ~F.col(col).between(lo, hi)))
+    for col, values in STRICT_LISTS.get(name, {}).items():
+        rules.append(("domain", col, ~F.col(col).isin(values)))
+    if name == "qc_analytes":
+        manager = F.col("manager_id").try_cast("long")
+        rules.append(("range", "manager_id", F.col("manager_id").isNotNull() & (manager.isNull() | ~manager.between(ID_LOW, ID_HIGH))))
+    return rules
+
+
 # Row rules as (rule, column, predicate that flags a violation).
 def row_rules(name: str) -> list[tuple[str, str, Column]]:
     rules: list[tuple[str, str, Column]] = []
@@ -98,8 +149,8 @@ def row_rules(name: str) -> list[tuple[str, str, Column]]:
     return rules
 
 
-def _row_violations(df: DataFrame, name: str) -> DataFrame | None:
-    rules = row_rules(name)
+def _row_violations(df: DataFrame, name: str, strict: bool = False) -> DataFrame | None:
+    rules = row_rules(name) + (strict_rules(name) if strict else [])
     if not rules:
         return None
     key = _columns(name)[0]
@@ -156,7 +207,7 @@ def find_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def validate_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+def validate_tables(tables: Mapping[str, DataFrame], strict: bool = False) -> DataFrame:
     """Every violation of the schema's rules as (table_name, rule, column_name, row_key).
 
     Rules: required (non-null, and non-empty text in catalogue and staff
@@ -164,12 +215,13 @@ def validate_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     salary above 20000), pattern (employee names start with A-Z), unique
     (first column non-null and once) and reference (foreign keys name an
     existing parent).  A rule that meets a null passes, except required.
-    Exactly repeated rows give one row.
+    With ``strict`` the id ranges and fixed value lists of the original schema
+    are checked too.  Exactly repeated rows give one row.
     """
     parts: list[DataFrame] = []
     for name in VALIDATED_TABLES:
         df = tables[name]
-        rows = _row_violations(df, name)
+        rows = _row_violations(df, name, strict)
         if rows is not None:
             parts.append(rows)
         parts.append(_unique_violations(df, name))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labspark.functions.dates import month_start
-from labspark.functions.text import display_text
+from labspark.functions.text import contact_lines, display_text
 from labspark.functions.timeofday import hour_minute
 from labspark.operators.current import current_tests, distinct_orders
 from labspark.operators.numbering import number_rows
@@ -64,18 +64,12 @@ def contact_cards(patients, contacts) -> DataFrame:
         contacts.withColumn("_has_contact", F.lit(True)), "contact_id", "left"
     )
     has = F.col("_has_contact").isNotNull()
-    street = F.concat(
-        display_text(F.col("street_number")), F.lit("  "), display_text(F.col("street_name")), F.lit(" "),
-        display_text(F.col("street_suffix")),
-    )
-    city = F.concat(
-        display_text(F.col("city")), F.lit("  "), display_text(F.col("state")), F.lit(" "), display_text(F.col("zip"))
-    )
+    rows = contact_lines(rows)
     return rows.select(
         "customer_id",
-        F.concat(display_text(F.col("first_name")), F.lit(" "), display_text(F.col("last_name"))).alias("name_line"),
-        F.when(has, street).alias("street_line"),
-        F.when(has, city).alias("city_line"),
+        "name_line",
+        F.when(has, F.col("street_line")).alias("street_line"),
+        F.when(has, F.col("city_line")).alias("city_line"),
         F.when(has, display_text(F.col("phone_number"))).alias("phone"),
         F.when(has, display_text(F.col("email"))).alias("email"),
     )

@@ -7,9 +7,10 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from labspark.functions.timeofday import normalize_time, time_is_valid
+from labspark.functions.types import conform_types
 from labspark.schemas import LAB_TABLES, TABLE_SCHEMAS, TIME_COLUMNS
 from labspark.sources import lake
 from labspark.sources.tables import table_path
@@ -140,8 +141,14 @@ def export_tables_csv(spark: SparkSession, root: str, target_root: str, names: I
 
 
 def load_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Bulk-load a header-less CSV of one table, by column position, with its declared schema."""
-    return read_csv(spark, path, TABLE_SCHEMAS[name])
+    """Bulk-load a header-less CSV of one table, by column position, as its declared types.
+
+    Every field is read as text and then conformed (:func:`conform_types`),
+    so loose dates and times load and an unreadable value becomes null for
+    validation to report instead of failing the load.
+    """
+    text_schema = StructType([StructField(f.name, StringType(), True) for f in TABLE_SCHEMAS[name].fields])
+    return conform_types(read_csv(spark, path, text_schema), name)
 
 
 def read_jdbc(

@@ -306,3 +306,36 @@ def test_previous_row_matches_window(spark):
     for g in range(3):
         for i in range(50):
             assert got[(g, i)] == (None if i == 0 else ((i - 1) * 37) % 11)
+
+
+def test_strict_rules_are_opt_in(spark):
+    t = table_set(spark, analyzers=ANALYZERS, panels=PANELS, analytes=ANALYTES, employees=EMPLOYEES)
+    plain = quality.validate_tables(vars(t)).filter("table_name = 'analyzers'").count()
+    strict = {(r["rule"], r["column_name"]) for r in quality.validate_tables(vars(t), strict=True).filter("table_name = 'analyzers'").collect()}
+    assert plain == 0 and ("domain", "serial_id") in strict and ("domain", "make") in strict
+
+
+def test_load_csv_conforms_loose_text(spark):
+    import os
+    import tempfile
+
+    from labspark.sources import files
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-csv-", dir="/tmp"), "orders.csv")
+    with open(path, "w") as fh:
+        fh.write("100000,100001,100002,1950-3-7,7:10\n100001,,x,2024-02-30,25:00\n")
+    rows = files.load_csv(spark, path, "lab_orders").orderBy("order_id").collect()
+    assert rows[0]["order_date"] == dt.date(1950, 3, 7) and rows[0]["order_time"] == "07:10:00"
+    assert rows[1]["customer_id"] is None and rows[1]["panel_id"] is None and rows[1]["order_date"] is None
+    assert rows[1]["order_time"] == "25:00"
+
+
+def test_ordering_helpers(spark):
+    from labspark.operators import ordering
+
+    df = spark.createDataFrame([(1, None), (1, 3), (2, 1), (2, 5)], "k long, v long")
+    assert [r["v"] for r in ordering.sort_report(df, ["v"]).collect()] == [1, 3, 5, None]
+    assert [r["v"] for r in ordering.latest_rows(df, ["v"], 2).collect()] == [5, 3]
+    assert {r["k"]: r["v"] for r in ordering.one_per_key(df, ["k"], ["v"]).collect()} == {1: 3, 2: 1}
+    ids = ordering.assign_keys(df, "new_id", ["k", "v"], start=500).orderBy("new_id").collect()
+    assert [r["new_id"] for r in ids] == [500, 501, 502, 503]
