@@ -351,63 +351,50 @@ def qc_robust_limits(qc_values: DataFrame, k: int = 3, max_iterations: int = 100
     Each pass computes mean and sample SD over the runs still kept, then drops
     every kept run with abs(value - mean) > k SD; a series stops when the SD is
     null or 0 or nothing was dropped.  A run is kept after pass i exactly when
-    it lies within the limits of every pass so far, so the state carried
-    between passes is only the list of (mean, SD) per series -- one small row
-    per series -- and each pass is one partially aggregated scan of the runs.
+    it lies within the limits of every pass so far, so the only state carried
+    between passes is the list of (mean, SD) per series.  That state has one
+    row per control series -- bounded by the series catalogue, not by the
+    runs -- and is held on the driver and broadcast into each pass, which is a
+    single partially aggregated scan of the (checkpointed) runs.
     """
     spark = qc_values.sparkSession
     runs = reliable_checkpoint(
         distinct_runs(qc_values).select("qc_analyte_id", F.col("qc_value").cast("double").alias("v"), "qc_value")
     )
-    totals = runs.groupBy("qc_analyte_id").agg(F.count(F.lit(1)).alias("n_runs"))
-    state = totals.select(
-        "qc_analyte_id",
-        F.array().cast("array<struct<m:double,s:double>>").alias("limits"),
-        F.lit(None).cast("long").alias("last_n"),
-        F.lit(True).alias("active"),
-    )
-    done = spark.createDataFrame([], "qc_analyte_id long, n_kept long, mean double, sd double, iterations int")
+    n_runs = {r["qc_analyte_id"]: r["n"] for r in runs.groupBy("qc_analyte_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    limits: dict[int, list[tuple[float, float]]] = {sid: [] for sid in n_runs}
+    last_n: dict[int, int | None] = {sid: None for sid in n_runs}
+    done: dict[int, tuple] = {}
+    state_schema = "qc_analyte_id long, limits array<struct<m:double,s:double>>"
     kk = float(k)
-    iteration = 0
-    while True:
-        iteration += 1
-        if iteration > max_iterations:
-            raise RuntimeError("robust limits did not converge")
-        active = state.filter("active")
-        kept = runs.join(F.broadcast(active.select("qc_analyte_id", "limits")), "qc_analyte_id").filter(
+    for iteration in range(1, max_iterations + 1):
+        active = [(sid, [{"m": m, "s": sd} for m, sd in limits[sid]]) for sid in n_runs if sid not in done]
+        if not active:
+            break
+        state = F.broadcast(spark.createDataFrame(active, state_schema))
+        kept = runs.join(state, "qc_analyte_id").filter(
             F.forall("limits", lambda h: F.abs(F.col("v") - h["m"]) <= F.lit(kk) * h["s"])
         )
-        stats = kept.groupBy("qc_analyte_id").agg(
-            F.count(F.lit(1)).alias("n"),
-            mean_double("qc_value").alias("m"),
-            F.stddev_samp("qc_value").alias("s"),
-        )
-        step = active.join(stats, "qc_analyte_id", "left")
-        unchanged = F.col("last_n").isNotNull() & (F.col("n") == F.col("last_n"))
-        degenerate = F.col("s").isNull() | (F.col("s") == 0)
-        last = F.element_at(F.col("limits"), -1)
-        finished_now = step.filter(unchanged | degenerate).select(
-            "qc_analyte_id",
-            F.when(unchanged, F.col("last_n")).otherwise(F.col("n")).alias("n_kept"),
-            F.when(unchanged, last["m"]).otherwise(F.col("m")).alias("mean"),
-            F.when(unchanged, last["s"]).otherwise(F.col("s")).alias("sd"),
-            F.when(unchanged, F.lit(iteration - 1)).otherwise(F.lit(iteration)).cast("int").alias("iterations"),
-        )
-        continuing = step.filter(~(unchanged | degenerate)).select(
-            "qc_analyte_id",
-            F.concat("limits", F.array(F.struct(F.col("m").alias("m"), F.col("s").alias("s")))).alias("limits"),
-            F.col("n").alias("last_n"),
-            F.lit(True).alias("active"),
-        )
-        # Both frames hold at most one row per series; checkpointing them keeps
-        # the lineage of the loop short.
-        done = reliable_checkpoint(done.unionByName(finished_now))
-        state = reliable_checkpoint(continuing)
-        if state.isEmpty():
-            break
-    return totals.join(done, "qc_analyte_id", "inner").select(
-        "qc_analyte_id", "n_runs", "n_kept", "mean", "sd", "iterations"
-    )
+        stats = {
+            r["qc_analyte_id"]: (r["n"], r["m"], r["s"])
+            for r in kept.groupBy("qc_analyte_id")
+            .agg(F.count(F.lit(1)).alias("n"), mean_double("qc_value").alias("m"), F.stddev_samp("qc_value").alias("s"))
+            .collect()
+        }
+        for sid, _ in active:
+            n, m, sd = stats.get(sid, (0, None, None))
+            if last_n[sid] is not None and n == last_n[sid]:
+                pm, ps = limits[sid][-1]
+                done[sid] = (n, pm, ps, iteration - 1)
+            elif sd is None or sd == 0:
+                done[sid] = (n, m, sd, iteration)
+            else:
+                limits[sid].append((m, sd))
+                last_n[sid] = n
+    else:
+        raise RuntimeError("robust limits did not converge")
+    rows = [(sid, n_runs[sid], *done[sid]) for sid in n_runs]
+    return spark.createDataFrame(rows, "qc_analyte_id long, n_runs long, n_kept long, mean double, sd double, iterations int")
 
 
 # --------------------------------------------------------------------------- jobs over a table root
