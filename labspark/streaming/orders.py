@@ -24,6 +24,7 @@ from labspark.sources.tables import LabTables
 from labspark.streaming.feeds import persisted_batch, run_available, stream_table
 
 CHARGE_SCHEMA = "charge_id long, order_id long, panel_id long, customer_id long"
+TOTALS_SCHEMA = "customer_id long, first_name string, last_name string, total_charge decimal(22,2)"
 PLACED_SCHEMA = (
     "request_id long, panel_id long, new_customer boolean, customer_id long, order_id long, order_date date, order_time string"
 )
@@ -108,13 +109,14 @@ def order_fanout_counts(spark: SparkSession, work_root: str) -> DataFrame:
 
 def stream_charge_totals(
     spark: SparkSession, source_dir: str, tables_root: str, work_root: str,
-    file_glob: str | None = None, max_files_per_trigger: int | None = None,
+    file_glob: str | None = None, max_files_per_trigger: int | None = None, compact_every: int = 8,
 ) -> DataFrame:
     """Each customer's running total of panel prices as orders arrive.
 
     A repeated order id counts once (also across batches); late orders always
     count.  The streaming aggregate keeps one row per customer and emits only
-    the totals a batch changed, which are merged into the stored table.
+    the totals a batch changed, which are appended to a keyed log (the latest
+    total of each customer wins).
     """
     t = LabTables(spark, tables_root)
     target = _dir(work_root, "charge_totals")
@@ -125,18 +127,17 @@ def stream_charge_totals(
     totals = priced.groupBy("customer_id").agg(F.sum("panel_charge").cast("decimal(22,2)").alias("total_charge"))
     names = t.patients.select("customer_id", "first_name", "last_name")
 
+    schema = spark.createDataFrame([], TOTALS_SCHEMA).schema
+
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # Only the customers whose totals this batch changed are written.
         updated = batch.join(names, "customer_id", "left").select("customer_id", "first_name", "last_name", "total_charge")
-        previous = lake.read_latest(spark, target)
-        if previous is not None:
-            updated = previous.join(batch.select("customer_id"), "customer_id", "left_anti").unionByName(updated)
-        lake.write_version(updated, target)
+        lake.append_keyed(updated, target, batch_id, ["customer_id"])
+        if (batch_id + 1) % compact_every == 0:
+            lake.compact_keyed(spark, target, schema, ["customer_id"], batch_id)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(persisted_batch(merge)), _dir(work_root, "_checkpoints/charge_totals"))
-    latest = lake.read_latest(spark, target)
-    if latest is None:
-        return spark.createDataFrame([], "customer_id long, first_name string, last_name string, total_charge decimal(22,2)")
-    return latest
+    return lake.read_keyed(spark, target, schema, ["customer_id"])
 
 
 PATIENT_COLUMNS = TABLE_SCHEMAS["patients"].fieldNames()

@@ -88,19 +88,23 @@ def stream_qc_summary(
 
 def stream_westgard(
     spark: SparkSession, source_dir: str, catalogue_root: str, work_root: str,
-    file_glob: str | None = None, max_files_per_trigger: int | None = None,
+    file_glob: str | None = None, max_files_per_trigger: int | None = None, compact_every: int = 8,
 ) -> DataFrame:
     """Westgard evaluation kept current as runs arrive; returns the latest evaluation.
 
     Each micro-batch appends its new runs (ids not seen before) and
-    re-evaluates only the series it touched, over their stored history, so a
-    late run takes its place in its series and corrects the delta and 2-2s
-    values of the run after it.  Untouched series keep their stored rows.
+    re-evaluates the series it touched over their stored history.  Only rows
+    that are new or whose evaluation changed are written -- a late run and the
+    run after it, whose delta and 2-2s values change -- to a keyed log on
+    (series, run), so a batch's writes follow the batch, not the history.
     """
     t = LabTables(spark, catalogue_root)
     runs_dir = f"{work_root.rstrip('/')}/runs"
     target = f"{work_root.rstrip('/')}/westgard"
     run_schema = TABLE_SCHEMAS["qc_values"]
+    key = ["qc_analyte_id", "qc_value_id"]
+    empty = westgard_runs(t.qc_analytes, spark.createDataFrame([], run_schema), t.analytes).select(*WESTGARD_COLUMNS)
+    schema = empty.schema
     stream = stream_table(spark, source_dir, "qc_values", file_glob, max_files_per_trigger)
 
     def evaluate(batch: DataFrame, batch_id: int) -> None:
@@ -113,13 +117,12 @@ def stream_westgard(
         touched = fresh.select("qc_analyte_id").distinct()
         history = stored.join(touched, "qc_analyte_id", "left_semi")
         evaluated = westgard_runs(t.qc_analytes, history, t.analytes).select(*WESTGARD_COLUMNS)
-        previous = lake.read_latest(spark, target)
-        if previous is not None:
-            kept = previous.join(touched, "qc_analyte_id", "left_anti")
-            evaluated = kept.unionByName(evaluated)
-        lake.write_version(evaluated, target)
+        previous = lake.read_keyed(spark, target, schema, key, upto=batch_id - 1, keys=evaluated.select(*key))
+        changed = evaluated.exceptAll(previous)
+        lake.append_keyed(changed, target, batch_id, key)
+        if (batch_id + 1) % compact_every == 0:
+            lake.compact_keyed(spark, target, schema, key, batch_id)
 
     writer = stream.writeStream.foreachBatch(persisted_batch(evaluate))
     run_available(writer, f"{work_root.rstrip('/')}/_checkpoints/westgard")
-    latest = lake.read_latest(spark, target)
-    return latest if latest is not None else westgard_runs(t.qc_analytes, spark.createDataFrame([], run_schema), t.analytes).select(*WESTGARD_COLUMNS)
+    return lake.read_keyed(spark, target, schema, key)

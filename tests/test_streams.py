@@ -88,7 +88,7 @@ def test_stream_qc_summary_equals_batch(spark, root):
 
 def test_stream_westgard_equals_batch(spark, root):
     got = _drain_twice(
-        lambda source, work: stream_qc.stream_westgard(spark, source, root, work, max_files_per_trigger=1),
+        lambda source, work: stream_qc.stream_westgard(spark, source, root, work, max_files_per_trigger=1, compact_every=3),
         root, "qc_values", "qc_value_id",
     )
     t = LabTables(spark, root)
@@ -98,7 +98,7 @@ def test_stream_westgard_equals_batch(spark, root):
 
 def test_stream_charge_totals_equals_batch(spark, root):
     got = _drain_twice(
-        lambda source, work: stream_orders.stream_charge_totals(spark, source, root, work, max_files_per_trigger=1),
+        lambda source, work: stream_orders.stream_charge_totals(spark, source, root, work, max_files_per_trigger=1, compact_every=2),
         root, "lab_orders", "order_id",
     )
     t = LabTables(spark, root)
@@ -106,8 +106,9 @@ def test_stream_charge_totals_equals_batch(spark, root):
 
 
 def test_stream_test_upsert_equals_batch(spark, root):
+    # compaction after every second batch, so reads combine a base and later batches
     got = _drain_twice(
-        lambda source, work: stream_results.stream_test_upsert(spark, source, work, max_files_per_trigger=1),
+        lambda source, work: stream_results.stream_test_upsert(spark, source, work, max_files_per_trigger=1, compact_every=2),
         root, "customer_tests", "test_id",
     )
     _same(got, current_tests(LabTables(spark, root).customer_tests), [])
