@@ -269,6 +269,28 @@ def westgard_report(qc_analytes, qc_values, analytes, analyte_names=None) -> Dat
     return out.filter(in_list(F.col("analyte_name"), analyte_names))
 
 
+def westgard_series_summary(qc_analytes, qc_values, analytes) -> DataFrame:
+    """Per control series: runs, violations of each rule, runs with any violation, and the last run date.
+
+    A review summary of :func:`westgard_runs` over each series' whole
+    history.  The counts are partial aggregates per series, so a series with
+    a very long history adds one partial row per task.
+    """
+    runs = westgard_runs(qc_analytes, qc_values, analytes)
+    rules = ["rule_1_2s", "rule_2_2s", "rule_1_3s", "rule_r_4s"]
+
+    def hits(rule: str):
+        return F.sum(F.when(F.col(rule) == "VIOLATION", 1).otherwise(0)).cast("long")
+
+    flagged = F.array_contains(F.array(*rules), F.lit("VIOLATION"))
+    return runs.groupBy("qc_analyte_id", "qc_level", "analyte_name").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        *[hits(r).alias(f"n_{r[5:]}") for r in rules],
+        F.sum(F.when(flagged, 1).otherwise(0)).cast("long").alias("n_flagged"),
+        F.max("qc_date").alias("last_run"),
+    )
+
+
 def derive_qc_targets(analytes: DataFrame) -> DataFrame:
     """Propose three control levels per analyte at 0.8, 1.0 and 1.2 times its target mean.
 
@@ -437,6 +459,11 @@ def derive_analyte_sd_job(spark: SparkSession, root: str) -> DataFrame:
     return derive_analyte_sd(LabTables(spark, root).analytes)
 
 
+def westgard_series_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    t = LabTables(spark, root)
+    return westgard_series_summary(t.qc_analytes, t.qc_values, t.analytes)
+
+
 def qc_monthly_stats_job(spark: SparkSession, root: str) -> DataFrame:
     t = LabTables(spark, root)
     return qc_monthly_stats(t.qc_analytes, t.qc_values)

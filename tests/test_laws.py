@@ -266,3 +266,22 @@ def test_plans_stay_in_the_jvm_and_avoid_products(spark, small_root, name):
     plan = PLANNED[name](spark, small_root)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, (name, bad)
+
+
+def test_westgard_series_summary_counts_report_rows(spark, root):
+    t = LabTables(spark, root)
+    rows = [r for r in qc.westgard_report(t.qc_analytes, t.qc_values, t.analytes).collect() if r["qc_value_id"] is not None]
+    want = defaultdict(lambda: [0, 0, 0, 0, 0, 0, None])
+    rules = ["rule_1_2s", "rule_2_2s", "rule_1_3s", "rule_r_4s"]
+    for r in rows:
+        w = want[r["qc_analyte_id"]]
+        w[0] += 1
+        for i, rule in enumerate(rules):
+            w[1 + i] += r[rule] == "VIOLATION"
+        w[5] += any(r[rule] == "VIOLATION" for rule in rules)
+        w[6] = r["qc_date"] if w[6] is None or r["qc_date"] > w[6] else w[6]
+    got = {
+        r["qc_analyte_id"]: [r["n_runs"], r["n_1_2s"], r["n_2_2s"], r["n_1_3s"], r["n_r_4s"], r["n_flagged"], r["last_run"]]
+        for r in qc.westgard_series_summary(t.qc_analytes, t.qc_values, t.analytes).collect()
+    }
+    assert got == dict(want)
