@@ -339,3 +339,32 @@ def test_ordering_helpers(spark):
     assert {r["k"]: r["v"] for r in ordering.one_per_key(df, ["k"], ["v"]).collect()} == {1: 3, 2: 1}
     ids = ordering.assign_keys(df, "new_id", ["k", "v"], start=500).orderBy("new_id").collect()
     assert [r["new_id"] for r in ids] == [500, 501, 502, 503]
+
+
+def test_lookup_and_period_helpers(spark):
+    from labspark.operators import filters
+
+    df = spark.createDataFrame(
+        [(1, "SODIUM", day("2024-01-01")), (2, "GLUCOSE", day("2024-02-01")), (3, "SODIUM", None)],
+        "order_id long, analyte_name string, result_date date",
+    )
+    ids = spark.createDataFrame([(1,), (3,), (9,)], "order_id long")
+    assert sorted(r["order_id"] for r in filters.lookup_keys(df, "order_id", ids).collect()) == [1, 3]
+    assert filters.lookup_keys(df, "order_id", []).count() == 0
+    assert [r["order_id"] for r in filters.select_period(df, "result_date", "2024-01-01", "2024-01-31", None).collect()] == [1]
+    assert filters.select_period(df, "result_date", None, None, []).count() == 0
+    assert filters.select_analytes(df, ["GLUCOSE"]).count() == 1
+    with pytest.raises(ValueError):
+        filters.select_period(df, "result_date", "2024-02-01", "2024-01-01")
+
+
+def test_format_date_time_and_rounding(spark):
+    from labspark.functions.stats import round_stat
+    from labspark.functions.timeofday import format_date_time
+
+    df = spark.createDataFrame([(day("2024-03-05"), "7:05", D("2.345"))], "d date, t string, x decimal(18,4)")
+    short = format_date_time(df, "d", "t").first()
+    full = format_date_time(df, "d", "t", seconds=True).first()
+    assert (short["d"], short["t"], full["t"]) == ("2024-03-05", "07:05", "07:05:00")
+    r = df.select(round_stat(F.col("x"), 2).alias("up"), round_stat(F.col("x"), 2, half_even=True).alias("even")).first()
+    assert (r["up"], r["even"]) == (D("2.35"), D("2.34"))
