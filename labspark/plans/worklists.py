@@ -27,7 +27,9 @@ WORKLIST_COLUMNS = [
 ]
 
 
-def collection_worklist(lab_orders, samples, panels, patients, customer_tests, one_per_order: bool = False) -> DataFrame:
+def collection_worklist(
+    lab_orders, samples, panels, patients, customer_tests, one_per_order: bool = False, merged: bool = False
+) -> DataFrame:
     """Orders still waiting for a sample, with the tube each needs.
 
     As the stored report does, an order appears once per test (the tests add
@@ -38,7 +40,7 @@ def collection_worklist(lab_orders, samples, panels, patients, customer_tests, o
     orders = distinct_orders(lab_orders).select("order_id", "customer_id", "panel_id")
     waiting = orders.join(samples.select("order_id"), "order_id", "left_anti")
     if not one_per_order:
-        tests = current_tests(customer_tests).select("order_id", "test_id")
+        tests = (customer_tests if merged else current_tests(customer_tests)).select("order_id", "test_id")
         waiting = waiting.join(tests, "order_id", "left")
     else:
         waiting = waiting.withColumn("test_id", F.lit(None).cast("long"))
