@@ -285,3 +285,23 @@ def test_westgard_series_summary_counts_report_rows(spark, root):
         for r in qc.westgard_series_summary(t.qc_analytes, t.qc_values, t.analytes).collect()
     }
     assert got == dict(want)
+
+
+def test_refreshed_reports_equal_their_jobs(spark, odd_root):
+    from labspark.plans import refresh
+
+    out = tempfile.mkdtemp(prefix="run-refresh-", dir="/tmp")
+    counts = {r["report_name"]: r["row_count"] for r in refresh.refresh_reports(spark, odd_root, out).collect()}
+    jobs = {
+        "collection_worklist": worklists.collection_worklist_job, "itemized_charges": billing.itemized_charges_job,
+        "charge_totals": billing.charge_totals_job, "customer_report": results.customer_report_job,
+        "missing_tests": results.missing_tests_job, "qc_report": qc.qc_report_job,
+        "qc_summary": qc.qc_summary_job, "patient_ranges": stats.patient_ranges_job,
+    }
+    assert set(counts) == set(jobs)
+    key = lambda r: tuple(str(x) for x in r)  # rows hold mixed types; sort on their text
+    for name, job in jobs.items():
+        want = job(spark, odd_root)
+        got = lake.read_latest(spark, os.path.join(out, name)).select(*want.columns)
+        assert counts[name] == want.count(), name
+        assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key), name
