@@ -215,7 +215,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     extra = _rarity(described)
     described = described.where("sketch is null").drop("sketch")
     full = described.where("n > 0")
-    copies = full.groupBy("n", "signature").agg(F.min("doc_id").alias("text_id"), F.first("minima").alias("minima")).checkpoint()
+    copies = full.groupBy("n", "signature").agg(F.min("doc_id").alias("text_id"), F.first("minima").alias("minima"))
+    copies = finished(copies)
     distinct = copies.groupBy("text_id").agg(F.max("n").alias("n"), F.first("minima").alias("minima"))
 
     # one centre for each minimum; a text is compared with the centres that two of its minima name

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def finished(df: DataFrame) -> DataFrame:
-    """``df`` computed and checkpointed; shuffle files of its steps can then go.
+    """``df`` computed and checkpointed, once the shuffle files of earlier steps are gone.
 
-    Spark deletes shuffle files once the JVM has collected their plans, which a
-    driver with spare memory would put off until the disks are full.
+    Spark deletes shuffle files when both Python and the JVM have dropped their
+    plans, which a driver with spare memory would put off until disks are full.
     """
-    result = df.checkpoint()
+    ensure_checkpoint_dir(df.sparkSession)
+    gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
-    return result
+    return df.checkpoint()
