@@ -49,7 +49,7 @@ def _anchor_keys(size: int):
     return run
 
 
-def _listed(lists: pa.Array, values: np.ndarray, text: np.ndarray) -> np.ndarray:
+def listed(lists: pa.Array, values: np.ndarray, text: np.ndarray) -> np.ndarray:
     """Whether each value is in the list of its text."""
     keys = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
     if not len(keys) or not len(values):
@@ -68,7 +68,7 @@ def _window_keys(size: int):
                 starts, hashes = words.windows(size)
                 text = np.searchsorted(words.first, starts, "right") - 1
                 found = tokens.anchors(words.hashes, starts, size, min(_GRAM, size))
-                shared = _listed(batch["keys"].slice(row, end - row), found, text)
+                shared = listed(batch["keys"].slice(row, end - row), found, text)
                 yield _key_batch(batch["doc_id"].slice(row, end - row), text[shared], hashes[shared])
 
     return run
@@ -81,7 +81,7 @@ def _remove(size: int):
                 words = tokens.Words(data, offsets)
                 starts, hashes = words.windows(size)
                 text = np.searchsorted(words.first, starts, "right") - 1
-                repeated = _listed(batch["keys"].slice(row, end - row), hashes, text)
+                repeated = listed(batch["keys"].slice(row, end - row), hashes, text)
                 gone = tokens.covered(starts[repeated], size, len(words))
                 kept = ~gone
                 # kept words, each followed by a space but the last of its text
