@@ -200,6 +200,16 @@ def compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+#: Shared shingles outside both prefixes lie in the rest of one text, which bounds the overlap of
+#: two single texts.  Groups only need sizes that their members' distances can bridge.
+_POSSIBLE = f"""
+    if(a_alone and b_alone,
+       {100 + PERCENT} * (shared + ceil({PERCENT} * greatest(a_n, b_n) / 100) - 1) >= {PERCENT} * (a_n + b_n)
+         and 100 * least(a_n, b_n) >= {PERCENT} * greatest(a_n, b_n),
+       100 * least(a_n, b_n) >= {100 - 3 * (100 - PERCENT)} * greatest(a_n, b_n))
+"""
+
+
 def similar_groups(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document; see the module's text for the method.
 
@@ -232,7 +242,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     members = members.groupBy(F.col("a").alias("text_id")).agg(F.min(F.struct("b", "distance")).alias("m")).select("text_id", "m.b", "m.distance")
     grouped = finished(
         distinct.join(members, "text_id", "left")
-        .select("text_id", F.coalesce("b", "text_id").alias("centre"), F.coalesce("distance", F.lit(0.0)).alias("distance"))
+        .select("text_id", "n", F.coalesce("b", "text_id").alias("centre"), F.coalesce("distance", F.lit(0.0)).alias("distance"))
     )
 
     entries = texts.join(grouped.select(F.col("text_id").alias("doc_id"), "centre"), "doc_id", "left").mapInArrow(
@@ -240,8 +250,11 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     )
     candidates = (
         entries.repartition("shingle").mapInArrow(_pairs, "a long, b long, level long")
-        .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("level").alias("level")).where("shared >= level").select("a", "b")
+        .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("level").alias("level")).where("shared >= level")
     )
+    sizes = grouped.groupBy("centre").agg(F.max(F.when(F.col("text_id") == F.col("centre"), F.col("n"))).alias("n"), (F.count("*") == 1).alias("alone"))
+    size = lambda side: sizes.select(F.col("centre").alias(side), F.col("n").alias(f"{side}_n"), F.col("alone").alias(f"{side}_alone"))
+    candidates = candidates.join(size("a"), "a").join(size("b"), "b").where(_POSSIBLE).select("a", "b")
     candidates = finished(candidates.join(stars.select("a", "b"), ["a", "b"], "left_anti").join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
     between = finished(compare(texts, candidates))
     links = stars.select("a", "b").unionByName(between.where("linked").select("a", "b"))
