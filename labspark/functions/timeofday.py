@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # H:mm or H:mm:ss with hour 0-23, minutes and seconds 00-59.
-_LOOSE_TIME = r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?$"
+_LOOSE_TIME = r"^([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
 
 
 def time_is_valid(c: Column) -> Column:

@@ -158,8 +158,11 @@ def trailing_mean(
         F.count(value).alias("_values"),
         F.sum(value).alias("_sum"),
     )
-    joined = numbered.join(frames, [seq, *partition_by], "left")
+    same_group = F.col(f"n.{seq}") == F.col(f"f.{seq}")
+    for c in partition_by:  # rows with a null key form a group too
+        same_group = same_group & F.col(f"n.{c}").eqNullSafe(F.col(f"f.{c}"))
+    joined = numbered.alias("n").join(frames.alias("f"), same_group, "left")
     mean = F.when(
         (F.col("_rows") == n) & (F.col("_values") == n), F.col("_sum").cast("double") / F.lit(float(n))
     )
-    return joined.select(*[F.col(c) for c in df.columns], mean.alias(out_col))
+    return joined.select(*[F.col(f"n.{c}") for c in df.columns], mean.alias(out_col))

@@ -41,13 +41,13 @@ def identity_groups(patients: DataFrame, contacts: DataFrame) -> DataFrame:
     return groups.distinct()
 
 
-def patient_identity_clusters(patients: DataFrame, contacts: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def patient_identity_clusters(patients: DataFrame, contacts: DataFrame) -> DataFrame:
     """One row per patient: ``cluster_id`` (smallest customer id in its cluster) and ``cluster_size``."""
     members = reliable_checkpoint(identity_groups(patients, contacts))
     labels = reliable_checkpoint(
         patients.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
     )
-    for _ in range(max_rounds):
+    while True:
         group_labels = members.join(labels, "customer_id").groupBy("grp").agg(F.min("label").alias("glabel"))
         offered = members.join(group_labels, "grp").groupBy("customer_id").agg(F.min("glabel").alias("offer"))
         updated = labels.join(offered, "customer_id", "left").select(
@@ -60,8 +60,6 @@ def patient_identity_clusters(patients: DataFrame, contacts: DataFrame, max_roun
         labels = updated.drop("_changed")
         if not changed:
             break
-    else:
-        raise RuntimeError("identity clusters did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("cluster_id"), F.col("cluster_size").cast("long")

@@ -8,6 +8,8 @@ are only ever shuffled on evenly spread keys (run id, or a global position).
 
 from __future__ import annotations
 
+import itertools
+
 import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
@@ -367,7 +369,7 @@ def qc_violation_rates(qc_analytes, qc_values, analytes, analyzers) -> DataFrame
     )
 
 
-def qc_robust_limits(qc_values: DataFrame, k: int = 3, max_iterations: int = 1000) -> DataFrame:
+def qc_robust_limits(qc_values: DataFrame, k: int = 3) -> DataFrame:
     """Re-establish each series' mean and SD by repeatedly excluding runs beyond k SD.
 
     Each pass computes mean and sample SD over the runs still kept, then drops
@@ -389,7 +391,7 @@ def qc_robust_limits(qc_values: DataFrame, k: int = 3, max_iterations: int = 100
     done: dict[int, tuple] = {}
     state_schema = "qc_analyte_id long, limits array<struct<m:double,s:double>>"
     kk = float(k)
-    for iteration in range(1, max_iterations + 1):
+    for iteration in itertools.count(1):
         active = [(sid, [{"m": m, "s": sd} for m, sd in limits[sid]]) for sid in n_runs if sid not in done]
         if not active:
             break

@@ -213,9 +213,24 @@ def refresh_after_batch(spark: SparkSession, t: LabTables, work_root: str, batch
 
 
 def place_orders_to(spark: SparkSession, root: str, work_root: str) -> DataFrame:
-    """Place every request of the intake table as one batch; a rerun adds nothing twice."""
+    """Place the requests of the intake table that are new to ``work_root``; returns all orders placed so far.
+
+    New requests are stored first, as the next batch, and placed from there.  A
+    batch that was interrupted is finished before a new one starts, so a rerun
+    adds nothing twice and a later intake is never lost.
+    """
     t = LabTables(spark, root)
-    place_request_batch(spark, t, t.intake, work_root, 0, max_id(t.customer_tests, "test_id") + 1)
+    inbox, schema = _dir(work_root, "inbox"), TABLE_SCHEMAS["intake"]
+    stored = lake.committed_batches(spark, inbox)
+    fresh = intake.distinct_requests(t.intake).select(schema.fieldNames())
+    fresh = fresh.join(lake.read_batches(spark, inbox, schema).select("request_id"), "request_id", "left_anti").select(schema.fieldNames())
+    if not fresh.isEmpty():
+        lake.append_batch(fresh, inbox, max(stored, default=-1) + 1)
+    finished = lake.committed_batches(spark, _dir(work_root, "requests"))
+    test_floor = max_id(t.customer_tests, "test_id") + 1
+    for batch_id, path in sorted(lake.committed_batches(spark, inbox).items()):
+        if batch_id not in finished:
+            place_request_batch(spark, t, spark.read.schema(schema).parquet(path), work_root, batch_id, test_floor)
     return lake.read_batches(spark, _dir(work_root, "placed"), PLACED_SCHEMA)
 
 

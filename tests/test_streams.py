@@ -9,6 +9,7 @@ rows and copies falling into different batches are covered.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -45,10 +46,10 @@ def _drain_twice(run, root: str, table: str, key: str, **kwargs):
     source = tempfile.mkdtemp(prefix="run-source-", dir="/tmp")
     work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
     for p in parts[: PARTS // 2]:
-        os.link(p, os.path.join(source, os.path.basename(p)))
+        shutil.copy(p, os.path.join(source, os.path.basename(p)))
     run(source=source, work=work, **kwargs)
     for p in parts[PARTS // 2:]:
-        os.link(p, os.path.join(source, os.path.basename(p)))
+        shutil.copy(p, os.path.join(source, os.path.basename(p)))
     return run(source=source, work=work, **kwargs)
 
 
@@ -150,7 +151,7 @@ def test_stream_place_orders_one_batch_equals_batch_job(spark, small_root):
 
     root = small_root
     source = tempfile.mkdtemp(prefix="run-source-", dir="/tmp")
-    os.link(os.path.join(root, "intake.parquet"), os.path.join(source, "intake.parquet"))
+    shutil.copy(os.path.join(root, "intake.parquet"), os.path.join(source, "intake.parquet"))
     got = stream_orders.stream_place_orders(spark, source, root, tempfile.mkdtemp(prefix="run-work-", dir="/tmp"))
     t = LabTables(spark, root)
     want, _ = intake_plans.place_orders(t.intake, t.patients, t.contacts, t.panels, t.lab_orders)
