@@ -35,6 +35,10 @@ _MINIMA = 4
 #: Cells of the sketch that estimates how common a shingle is (4 bytes each).
 _SKETCH_BITS = 18
 _LEVELS = np.array([1, 2, 3, 5, 8])
+_PAIRS_AT_ONCE = 1 << 20
+#: An entry of a prefix: ``n`` is the text's size, ``reach`` the largest partner that could still
+#: link if this shingle is among the first that the two share.
+_ENTRY = ["shingle", "centre", "level", "n", "reach"]
 
 _SEEDS = tokens.mix(np.arange(1, _MINIMA + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -96,7 +100,7 @@ def _rarity(described: DataFrame) -> np.ndarray:
     return np.maximum(total - int(np.median(total)) - 4 * int(np.sqrt(np.median(total)) + 1), 0)
 
 
-def _prefixes(extra: np.ndarray):
+def _prefixes(extra: np.ndarray, allowed: np.ndarray = _LEVELS):
     common = np.minimum(np.ceil(np.log2(extra + 1)), 30).astype(np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,62 +110,73 @@ def _prefixes(extra: np.ndarray):
                 hashes, first = shingle_sets(data, offsets)
                 cell = hashes >> np.uint64(64 - _SKETCH_BITS)
                 order = (common[cell] << np.uint64(58)) | (hashes >> np.uint64(6))
-                picked, level, size = [], np.zeros(len(first) - 1, np.int64), np.zeros(len(first) - 1, np.int64)
+                picked, reach = [], []
+                n, level, size = np.diff(first), np.zeros(len(first) - 1, np.int64), np.zeros(len(first) - 1, np.int64)
                 for t, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
                     if a == b:
                         continue
-                    needed = -(-PERCENT * (b - a) // 100)
-                    levels = _LEVELS[_LEVELS <= needed]
+                    needed, as_shorter = -(-PERCENT * (b - a) // 100), -(-2 * PERCENT * (b - a) // (100 + PERCENT))
+                    levels = allowed[allowed <= needed]
                     longest = b - a - needed + int(levels[-1])
                     ranked = a + np.argsort(order[a:b], kind="stable")[:longest]
                     candidates = np.cumsum(extra[cell[ranked]])
                     sizes = b - a - needed + levels
-                    best = int(np.argmin(sizes + candidates[sizes - 1] / levels))
+                    best = int(np.argmin(sizes + candidates[np.minimum(b - a - as_shorter + levels, sizes) - 1] / levels))
                     level[t], size[t] = levels[best], sizes[best]
                     picked.append(ranked[: size[t]])
+                    shared = np.minimum(b - a - np.arange(size[t]) + level[t] - 1, b - a)
+                    reach.append((100 + PERCENT) * shared // PERCENT - (b - a))
                 if not picked:
                     continue
-                shingle = hashes[np.concatenate(picked)]
                 centre = np.repeat(batch["centre"].slice(row, end - row).to_numpy(), size)
-                level = np.repeat(level, size)
-                order = np.lexsort((level, shingle, centre))
-                centre, shingle, level = centre[order], shingle[order], level[order]
-                new = np.ones(len(order), bool)
-                new[1:] = (centre[1:] != centre[:-1]) | (shingle[1:] != shingle[:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingle[new].view(np.int64)), pa.array(centre[new]), pa.array(level[new])], ["shingle", "centre", "level"]
-                )
+                columns = _by_group(hashes[np.concatenate(picked)].view(np.int64), centre, np.repeat(level, size), np.repeat(n, size), np.concatenate(reach))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _ENTRY)
 
     return run
 
 
+def _by_group(shingle: np.ndarray, centre: np.ndarray, level: np.ndarray, n: np.ndarray, reach: np.ndarray) -> list[np.ndarray]:
+    """One entry for each shingle and group, as permissive as the most permissive of its members."""
+    order = np.lexsort((centre, shingle))
+    shingle, centre = shingle[order], centre[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (centre[1:] != centre[:-1]) | (shingle[1:] != shingle[:-1])
+    new = np.flatnonzero(new)
+    if not len(new):
+        return [shingle, centre, level, n, reach]
+    low = np.minimum.reduceat
+    return [shingle[new], centre[new], low(level[order], new), low(n[order], new), np.maximum.reduceat(reach[order], new)]
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of different groups in the list of one shingle; all rows of a shingle are in one partition."""
-    columns = [[], [], []]
+    """Pairs of different groups in the list of one shingle; all rows of a shingle are in one partition.
+
+    A list is sorted by size, so each entry meets only the sizes within its reach.
+    """
+    columns = [[] for _ in _ENTRY]
     for batch in batches:
-        for column, name in zip(columns, ("shingle", "centre", "level")):
+        for column, name in zip(columns, _ENTRY):
             column.append(batch[name].to_numpy())
     if not columns[0]:
         return
-    shingle, centre, level = map(np.concatenate, columns)
+    shingle, centre, level, n, reach = _by_group(*map(np.concatenate, columns))
     del columns
-    order = np.argsort(shingle, kind="stable")
-    shingle = shingle[order]
-    same = shingle[1:] == shingle[:-1]
-    keep = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-    order, shingle = order[keep], shingle[keep]
-    order = order[np.lexsort((level[order], centre[order], shingle))]
-    centre, level = centre[order], level[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (centre[1:] != centre[:-1]) | (shingle[1:] != shingle[:-1])
-    shingle, centre, level = shingle[new], centre[new], level[new]
-    step = 1
-    left = np.arange(len(shingle))
-    while len(left := left[left + step < len(shingle)]) and len(left := left[shingle[left] == shingle[left + step]]):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(centre[left]), pa.array(centre[left + step]), pa.array(np.minimum(level[left], level[left + step]))], ["a", "b", "level"]
-        )
-        step += 1
+    order = np.lexsort((n, shingle))
+    shingle, centre, level, n, reach = (c[order] for c in (shingle, centre, level, n, reach))
+    place = np.cumsum(np.concatenate([[False], shingle[1:] != shingle[:-1]])) << 40
+    partners = np.searchsorted(place + n, place + np.maximum(reach, 0), "right") - np.arange(len(n)) - 1
+    partners = np.maximum(partners, 0)
+    done = np.concatenate([[0], np.cumsum(partners)])
+    row = 0
+    while row < len(n):
+        end = max(row + 1, int(np.searchsorted(done, done[row] + _PAIRS_AT_ONCE, "right")) - 1)
+        left = np.repeat(np.arange(row, end), partners[row:end])
+        right = tokens.ranges(np.arange(row, end) + 1, partners[row:end])
+        fits = n[left] <= reach[right]
+        left, right = left[fits], right[fits]
+        a, b = np.minimum(centre[left], centre[right]), np.maximum(centre[left], centre[right])
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.minimum(level[left], level[right]))], ["a", "b", "level"])
+        row = end
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,16 +215,6 @@ def compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-#: Shared shingles outside both prefixes lie in the rest of one text, which bounds the overlap of
-#: two single texts.  Groups only need sizes that their members' distances can bridge.
-_POSSIBLE = f"""
-    if(a_alone and b_alone,
-       {100 + PERCENT} * (shared + ceil({PERCENT} * greatest(a_n, b_n) / 100) - 1) >= {PERCENT} * (a_n + b_n)
-         and 100 * least(a_n, b_n) >= {PERCENT} * greatest(a_n, b_n),
-       100 * least(a_n, b_n) >= {100 - 3 * (100 - PERCENT)} * greatest(a_n, b_n))
-"""
-
-
 def similar_groups(documents: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) of every document; see the module's text for the method.
 
@@ -246,27 +251,38 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     )
 
     entries = texts.join(grouped.select(F.col("text_id").alias("doc_id"), "centre"), "doc_id", "left").mapInArrow(
-        _prefixes(extra), "shingle long, centre long, level long"
+        _prefixes(extra), "shingle long, centre long, level long, n long, reach long"
     )
     candidates = (
         entries.repartition("shingle").mapInArrow(_pairs, "a long, b long, level long")
-        .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("level").alias("level")).where("shared >= level")
+        .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("level").alias("level")).where("shared >= level").select("a", "b")
     )
-    sizes = grouped.groupBy("centre").agg(F.max(F.when(F.col("text_id") == F.col("centre"), F.col("n"))).alias("n"), (F.count("*") == 1).alias("alone"))
-    size = lambda side: sizes.select(F.col("centre").alias(side), F.col("n").alias(f"{side}_n"), F.col("alone").alias(f"{side}_alone"))
-    candidates = candidates.join(size("a"), "a").join(size("b"), "b").where(_POSSIBLE).select("a", "b")
     candidates = finished(candidates.join(stars.select("a", "b"), ["a", "b"], "left_anti").join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
     between = finished(compare(texts, candidates))
     links = stars.select("a", "b").unionByName(between.where("linked").select("a", "b"))
 
-    # members of two groups can link only if their distances to the centres bridge the gap
+    # members of two groups can link only if their distances to the centres bridge the gap, and if
+    # each has enough shingles left without those of its prefix that no other such text has
     known = connected_components(links)
-    part = lambda side: grouped.join(known, grouped.text_id == known.id, "left").select(
-        F.col("text_id").alias(f"{side}_id"), F.col("centre").alias(side), F.col("distance").alias(f"{side}_distance"), F.coalesce("component", "text_id").alias(f"{side}_part")
+    apart = between.where("not linked and distance < 1")
+    unsettled = grouped.join(apart.select(F.explode(F.array("a", "b")).alias("centre")).distinct(), "centre", "left_semi")
+    own = texts.join(unsettled.select(F.col("text_id").alias("doc_id"), F.col("text_id").alias("centre")), "doc_id", "left").mapInArrow(
+        _prefixes(extra, _LEVELS[:1]), "shingle long, centre long, level long, n long, reach long"
+    )
+    held_twice = own.groupBy("shingle").agg(F.min("centre").alias("low"), F.max("centre").alias("high")).where("low < high").select("shingle")
+    shared = own.join(held_twice, "shingle").groupBy(F.col("centre").alias("text_id")).agg(F.count("*").alias("shared"))
+    most_shared = f"({PERCENT} * n + 99) div 100 - 1 + shared"
+    unsettled = finished(
+        unsettled.join(shared, "text_id").join(known.withColumnRenamed("id", "text_id"), "text_id", "left")
+        .select("text_id", "centre", "distance", "n", F.expr(f"{100 + PERCENT} * ({most_shared}) div {PERCENT} - n").alias("reach"), F.coalesce("component", "text_id").alias("part"))
     )
-    bridged = F.expr(f"a_distance + b_distance >= distance - {1 - PERCENT / 100} - 1e-9 and a_distance + b_distance > 0 and a_part != b_part")
-    more = between.where(f"not linked and distance < 1").join(part("a"), "a").join(part("b"), "b").where(bridged)
-    more = finished(more.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
+    part = lambda side: unsettled.select(F.col("centre").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("text_id", "distance", "n", "reach", "part")))
+    bridged = F.expr(f"""
+        a_distance + b_distance >= distance - {1 - PERCENT / 100} - 1e-9 and a_distance + b_distance > 0
+        and a_part != b_part and a_n <= b_reach and b_n <= a_reach
+    """)
+    more = apart.join(part("a"), "a").join(part("b"), "b").where(bridged)
+    more = finished(more.select(F.col("a_text_id").alias("a"), F.col("b_text_id").alias("b")).distinct())
     if more.limit(1).count():
         links = connected_components(links.unionByName(compare(texts, more).where("linked").select("a", "b")))
     else:
