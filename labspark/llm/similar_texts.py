@@ -7,11 +7,12 @@
    global order, rare ones first.  Two linked texts share a shingle among the
    first n - ceil(0.75 n) + 1 of each, or l shingles if both prefixes are l - 1
    longer.  Each text picks the l that its estimated candidates make cheapest.
+   An entry also holds how large a partner can be, given the shingles before it.
    Groups of step 2 take part as one entry, so no list of near copies is
    expanded into pairs.
 4. Centres of candidate groups are compared.  As the distance (1 - overlap) is a
-   metric, members are compared only where the distances to their centres leave
-   a link possible.
+   metric, members can link only where their distances to the centres bridge the
+   gap.  The texts of such groups go through the prefix join once more, singly.
 
 Every link is verified on the full shingle sets, and none is missed.
 """
@@ -148,21 +149,57 @@ def _by_group(shingle: np.ndarray, centre: np.ndarray, level: np.ndarray, n: np.
     return [shingle[new], centre[new], low(level[order], new), low(n[order], new), np.maximum.reduceat(reach[order], new)]
 
 
+def _best_of_others(shingle: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """For each row, the largest value among the other rows of its shingle; -2**62 if it is alone."""
+    order = np.lexsort((-value, shingle))
+    s, v = shingle[order], value[order]
+    new = np.concatenate([[True], s[1:] != s[:-1]])
+    top = np.flatnonzero(new)
+    second = np.minimum(top + 1, len(s) - 1)
+    runner_up = np.where((second > top) & (s[second] == s[top]), v[second], -(1 << 62))
+    best = v[top][np.cumsum(new) - 1]
+    best[top] = runner_up
+    found = np.empty_like(best)
+    found[order] = best
+    return found
+
+
+def _reachable(shingle: np.ndarray, centre: np.ndarray, level: np.ndarray, n: np.ndarray, reach: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """True for entries whose shingle another part holds too, with sizes that may link."""
+    if not len(shingle):
+        return np.zeros(0, bool)
+    order = np.lexsort((part, shingle))
+    s, p = shingle[order], part[order]
+    new = np.concatenate([[True], (s[1:] != s[:-1]) | (p[1:] != p[:-1])])
+    at, row = np.flatnonzero(new), np.cumsum(new) - 1
+    farthest = _best_of_others(s[at], np.maximum.reduceat(reach[order], at))[row]
+    smallest = -_best_of_others(s[at], -np.minimum.reduceat(n[order], at))[row]
+    keep = np.empty(len(s), bool)
+    keep[order] = (n[order] <= farthest) & (smallest <= reach[order])
+    return keep
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of different groups in the list of one shingle; all rows of a shingle are in one partition.
 
-    A list is sorted by size, so each entry meets only the sizes within its reach.
+    With a column ``part``, groups of one part are not paired.  Entries that no other part of the
+    list can reach leave first.  The rest is sorted by size, so each meets only sizes within its reach.
     """
-    columns = [[] for _ in _ENTRY]
+    columns, parts = [[] for _ in _ENTRY], []
     for batch in batches:
         for column, name in zip(columns, _ENTRY):
             column.append(batch[name].to_numpy())
+        parts.append(batch["part" if "part" in batch.schema.names else "centre"].to_numpy())
     if not columns[0]:
         return
-    shingle, centre, level, n, reach = _by_group(*map(np.concatenate, columns))
-    del columns
-    order = np.lexsort((n, shingle))
-    shingle, centre, level, n, reach = (c[order] for c in (shingle, centre, level, n, reach))
+    known, at = np.unique(np.concatenate(columns[1]), return_index=True)
+    part_of = np.concatenate(parts)[at]
+    entries = _by_group(*map(np.concatenate, columns))
+    del columns, parts
+    entries.append(part_of[np.searchsorted(known, entries[1])])
+    entries = [c[_reachable(*entries)] for c in entries]
+    order = np.lexsort((entries[3], entries[0]))
+    shingle, centre, level, n, reach, part = (c[order] for c in entries)
     place = np.cumsum(np.concatenate([[False], shingle[1:] != shingle[:-1]])) << 40
     partners = np.searchsorted(place + n, place + np.maximum(reach, 0), "right") - np.arange(len(n)) - 1
     partners = np.maximum(partners, 0)
@@ -172,7 +209,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = max(row + 1, int(np.searchsorted(done, done[row] + _PAIRS_AT_ONCE, "right")) - 1)
         left = np.repeat(np.arange(row, end), partners[row:end])
         right = tokens.ranges(np.arange(row, end) + 1, partners[row:end])
-        fits = n[left] <= reach[right]
+        fits = (n[left] <= reach[right]) & (part[left] != part[right])
         left, right = left[fits], right[fits]
         a, b = np.minimum(centre[left], centre[right]), np.maximum(centre[left], centre[right])
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.minimum(level[left], level[right]))], ["a", "b", "level"])
@@ -261,28 +298,23 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     between = finished(compare(texts, candidates))
     links = stars.select("a", "b").unionByName(between.where("linked").select("a", "b"))
 
-    # members of two groups can link only if their distances to the centres bridge the gap, and if
-    # each has enough shingles left without those of its prefix that no other such text has
+    # members of two groups can link only if their distances to the centres bridge the gap; such
+    # groups take part in a second prefix join, text by text, without pairs that are connected already
     known = connected_components(links)
-    apart = between.where("not linked and distance < 1")
-    unsettled = grouped.join(apart.select(F.explode(F.array("a", "b")).alias("centre")).distinct(), "centre", "left_semi")
+    spread = grouped.groupBy("centre").agg(F.max("distance").alias("spread"))
+    side = lambda name: spread.select(F.col("centre").alias(name), F.col("spread").alias(f"{name}_spread"))
+    apart = between.where("not linked and distance < 1").join(side("a"), "a").join(side("b"), "b")
+    apart = apart.where(f"a_spread + b_spread > 0 and a_spread + b_spread >= distance - {1 - PERCENT / 100} - 1e-9")
+    open_groups = apart.select(F.explode(F.array("a", "b")).alias("centre")).distinct()
+    unsettled = finished(
+        grouped.join(open_groups, "centre").join(known, F.col("text_id") == F.col("id"), "left").select("text_id", F.coalesce("component", "text_id").alias("part"))
+    )
     own = texts.join(unsettled.select(F.col("text_id").alias("doc_id"), F.col("text_id").alias("centre")), "doc_id", "left").mapInArrow(
         _prefixes(extra, _LEVELS[:1]), "shingle long, centre long, level long, n long, reach long"
     )
-    held_twice = own.groupBy("shingle").agg(F.min("centre").alias("low"), F.max("centre").alias("high")).where("low < high").select("shingle")
-    shared = own.join(held_twice, "shingle").groupBy(F.col("centre").alias("text_id")).agg(F.count("*").alias("shared"))
-    most_shared = f"({PERCENT} * n + 99) div 100 - 1 + shared"
-    unsettled = finished(
-        unsettled.join(shared, "text_id").join(known.withColumnRenamed("id", "text_id"), "text_id", "left")
-        .select("text_id", "centre", "distance", "n", F.expr(f"{100 + PERCENT} * ({most_shared}) div {PERCENT} - n").alias("reach"), F.coalesce("component", "text_id").alias("part"))
-    )
-    part = lambda side: unsettled.select(F.col("centre").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("text_id", "distance", "n", "reach", "part")))
-    bridged = F.expr(f"""
-        a_distance + b_distance >= distance - {1 - PERCENT / 100} - 1e-9 and a_distance + b_distance > 0
-        and a_part != b_part and a_n <= b_reach and b_n <= a_reach
-    """)
-    more = apart.join(part("a"), "a").join(part("b"), "b").where(bridged)
-    more = finished(more.select(F.col("a_text_id").alias("a"), F.col("b_text_id").alias("b")).distinct())
+    own = own.join(unsettled.withColumnRenamed("text_id", "centre"), "centre")
+    more = own.repartition("shingle").mapInArrow(_pairs, "a long, b long, level long").select("a", "b").distinct()
+    more = finished(more.join(between.select("a", "b"), ["a", "b"], "left_anti"))
     if more.limit(1).count():
         links = connected_components(links.unionByName(compare(texts, more).where("linked").select("a", "b")))
     else:
