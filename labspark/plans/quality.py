@@ -9,7 +9,7 @@ keys first (partial aggregation) and then anti-join against the parent keys.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,18 +218,35 @@ def validate_tables(tables: Mapping[str, DataFrame], strict: bool = False) -> Da
     With ``strict`` the id ranges and fixed value lists of the original schema
     are checked too.  Exactly repeated rows give one row.
     """
+    return _violations(tables, tables, strict)
+
+
+def validate_new_rows(new: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The violations of :func:`validate_tables` among rows about to be appended.
+
+    ``parents`` holds the tables that the new rows may refer to.  Only the new
+    rows are checked, tests for their references alone.
+    """
+    return _violations(new, parents, strict=False, referring=[*VALIDATED_TABLES, "customer_tests"])
+
+
+def _violations(
+    tables: Mapping[str, DataFrame], parents: Mapping[str, DataFrame], strict: bool, referring: Sequence[str] = VALIDATED_TABLES
+) -> DataFrame:
     parts: list[DataFrame] = []
     for name in VALIDATED_TABLES:
+        if name not in tables:
+            continue
         df = tables[name]
         rows = _row_violations(df, name, strict)
         if rows is not None:
             parts.append(rows)
         parts.append(_unique_violations(df, name))
     for child, column, parent, parent_key in FOREIGN_KEYS:
-        if child not in VALIDATED_TABLES:
+        if child not in referring or child not in tables:
             continue
         key = _columns(child)[0]
-        orphans = orphan_rows(tables, child, column, parent, parent_key)
+        orphans = orphan_rows({child: tables[child], parent: parents[parent]}, child, column, parent, parent_key)
         parts.append(
             orphans.select(
                 F.lit(child).alias("table_name"), F.lit("reference").alias("rule"), F.lit(column).alias("column_name"),

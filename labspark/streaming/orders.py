@@ -40,8 +40,8 @@ def _with(stored: DataFrame, appended: DataFrame) -> DataFrame:
 
 def fan_out_orders(
     spark: SparkSession, t: LabTables, fresh: DataFrame, work_root: str, batch_id: int, test_start_floor: int
-) -> None:
-    """Charges, samples and pending tests for a batch of new orders, appended as batch ``batch_id``."""
+) -> dict[str, DataFrame]:
+    """The charges, samples and pending tests of a batch of new orders, by folder name."""
     charges_dir, samples_dir, tests_dir = (_dir(work_root, n) for n in ("charges", "samples", "tests"))
     earlier_charges = lake.read_batches(spark, charges_dir, CHARGE_SCHEMA, before=batch_id)
     earlier_samples = lake.read_batches(spark, samples_dir, TABLE_SCHEMAS["samples"], before=batch_id)
@@ -50,9 +50,11 @@ def fan_out_orders(
     samples = intake.derive_samples(fresh, _with(t.samples, earlier_samples), t.employees)
     test_start = max(test_start_floor, max_id(earlier_tests, "test_id") + 1)
     tests = intake.expand_order_tests(fresh, t.analytes, t.employees, start=test_start)
-    lake.append_batch(charges, charges_dir, batch_id)
-    lake.append_batch(samples.select(*TABLE_SCHEMAS["samples"].fieldNames()), samples_dir, batch_id)
-    lake.append_batch(tests.select(*TABLE_SCHEMAS["customer_tests"].fieldNames()), tests_dir, batch_id)
+    return {
+        "charges": charges,
+        "samples": samples.select(*TABLE_SCHEMAS["samples"].fieldNames()),
+        "tests": tests.select(*TABLE_SCHEMAS["customer_tests"].fieldNames()),
+    }
 
 
 def stream_order_fanout(
@@ -78,7 +80,8 @@ def stream_order_fanout(
         fresh = lake.read_batches(spark, orders_dir, order_schema, before=batch_id + 1).join(
             earlier.select("order_id"), "order_id", "left_anti"
         )
-        fan_out_orders(spark, t, fresh, work_root, batch_id, test_floor)
+        for name, rows in fan_out_orders(spark, t, fresh, work_root, batch_id, test_floor).items():
+            lake.append_batch(rows, _dir(work_root, name), batch_id)
         seen = lake.read_batches(spark, orders_dir, order_schema, before=batch_id + 1)
         samples = _with(t.samples, lake.read_batches(spark, _dir(work_root, "samples"), TABLE_SCHEMAS["samples"], before=batch_id + 1))
         tests = _with(t.customer_tests, lake.read_batches(spark, _dir(work_root, "tests"), TABLE_SCHEMAS["customer_tests"], before=batch_id + 1))
@@ -152,8 +155,8 @@ def place_request_batch(
 
     Rejected requests are quarantined with a reason; new patients and
     contacts, orders, charges, samples and pending tests are appended as batch
-    ``batch_id``; the new orders are validated against their parents before
-    anything is appended; finally, unless ``refresh_reports`` is off, the
+    ``batch_id``; all new rows are validated before anything is appended, and a
+    violation raises an error; finally, unless ``refresh_reports`` is off, the
     reports the new rows touch are rebuilt.
     """
     seen = lake.read_batches(spark, _dir(work_root, "requests"), TABLE_SCHEMAS["intake"], before=batch_id)
@@ -167,22 +170,24 @@ def place_request_batch(
     new_orders = placed.select("order_id", "customer_id", "panel_id", "order_date", "order_time")
     new_patients = persons.select(*PATIENT_COLUMNS)
     new_contacts = persons.select(*CONTACT_COLUMNS)
-    check = {
-        "lab_orders": new_orders,
-        "patients": patients.unionByName(new_patients),
-        "panels": t.panels,
-    }
-    orphans = quality.orphan_rows(check, "lab_orders", "customer_id", "patients", "customer_id").union(
-        quality.orphan_rows(check, "lab_orders", "panel_id", "panels", "panel_id")
+    created = {name: reliable_checkpoint(rows) for name, rows in fan_out_orders(spark, t, new_orders, work_root, batch_id, test_floor).items()}
+    violations = quality.validate_new_rows(
+        {"patients": new_patients, "contacts": new_contacts, "lab_orders": new_orders, "samples": created["samples"], "customer_tests": created["tests"]},
+        {
+            "patients": patients.unionByName(new_patients.select(patients.columns)), "contacts": new_contacts, "lab_orders": new_orders,
+            "panels": t.panels, "analytes": t.analytes, "employees": t.employees,
+        },
     )
-    if not orphans.isEmpty():
-        raise ValueError("new orders name a missing patient or panel; nothing was committed")
+    found = violations.limit(5).collect()
+    if found or not created["charges"].where("charge_id is null or order_id is null").isEmpty():
+        raise ValueError(f"new rows break the tables' rules; nothing was committed: {[tuple(r) for r in found]}")
     lake.append_batch(intake.rejected_requests(fresh, t.panels), _dir(work_root, "rejected_requests"), batch_id)
     lake.append_batch(new_contacts, _dir(work_root, "contacts"), batch_id)
     lake.append_batch(new_patients, _dir(work_root, "patients"), batch_id)
     lake.append_batch(new_orders, _dir(work_root, "orders"), batch_id)
     lake.append_batch(placed, _dir(work_root, "placed"), batch_id)
-    fan_out_orders(spark, t, new_orders, work_root, batch_id, test_floor)
+    for name, rows in created.items():
+        lake.append_batch(rows, _dir(work_root, name), batch_id)
     lake.append_batch(fresh.select(*TABLE_SCHEMAS["intake"].fieldNames()), _dir(work_root, "requests"), batch_id)
     if refresh_reports:
         refresh_after_batch(spark, t, work_root, batch_id)
@@ -209,7 +214,7 @@ def refresh_after_batch(spark: SparkSession, t: LabTables, work_root: str, batch
     view = current_view(spark, t, work_root, upto=batch_id + 1)
     tests = current_tests(view.customer_tests)
     for name in refresh.reports_touched({"lab_orders", "samples", "customer_tests", "patients"}):
-        lake.write_version(refresh.build_report(name, view, tests), _dir(work_root, f"reports/{name}"))
+        lake.write_version(refresh.build_report(name, view, tests), _dir(work_root, f"reports/{name}"), refresh.REPORT_KEYS[name])
 
 
 def place_orders_to(spark: SparkSession, root: str, work_root: str) -> DataFrame:

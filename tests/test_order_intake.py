@@ -5,18 +5,28 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from labspark.functions.text import title_case
 from labspark.functions.timeofday import time_is_valid
+from labspark.plans import intake, results
+from labspark.schemas import TABLE_SCHEMAS
+from labspark.sources import lake
 from labspark.streaming.orders import place_orders_to
 
 
+def _tables_without(source: str, left_out: str) -> str:
+    """A new folder that links to all tables of ``source`` but one."""
+    root = tempfile.mkdtemp(prefix="run-intake-")
+    for name in os.listdir(source):
+        if name != f"{left_out}.parquet":
+            os.symlink(os.path.join(source, name), os.path.join(root, name))
+    return root
+
+
 def test_a_second_intake_is_placed_and_a_rerun_adds_nothing(spark, small_root):
-    root, work = tempfile.mkdtemp(prefix="run-intake-"), tempfile.mkdtemp(prefix="run-placed-")
-    for name in os.listdir(small_root):
-        if name != "intake.parquet":
-            os.symlink(os.path.join(small_root, name), os.path.join(root, name))
+    root, work = _tables_without(small_root, "intake"), tempfile.mkdtemp(prefix="run-placed-")
     requests = spark.read.parquet(os.path.join(small_root, "intake.parquet"))
     counts = []
     for part in (F.col("request_id") % 2 == 0, F.lit(True), F.lit(True)):
@@ -27,6 +37,47 @@ def test_a_second_intake_is_placed_and_a_rerun_adds_nothing(spark, small_root):
     assert counts[2][1] == counts[2][2]
 
 
+def test_a_row_that_breaks_a_rule_commits_nothing(spark, small_root):
+    root, work = _tables_without(small_root, "intake"), tempfile.mkdtemp(prefix="run-placed-")
+    requests = spark.read.parquet(os.path.join(small_root, "intake.parquet"))
+    # made up: requests without a time, whose samples would have no collection date
+    untimed = F.when(F.col("request_id") % 5 != 0, F.col("submitted_at"))
+    requests.withColumn("submitted_at", untimed).write.parquet(os.path.join(root, "intake.parquet"))
+    with pytest.raises(ValueError, match="nothing was committed"):
+        place_orders_to(spark, root, work)
+    assert sorted(os.listdir(work)) == ["inbox"]
+
+
+def test_registered_patients_are_appended_once_even_after_a_stop(spark, small_root, monkeypatch):
+    work = tempfile.mkdtemp(prefix="run-registered-")
+    append = lake.append_batch
+
+    def stop_at_patients(df, folder, batch_id):
+        if folder.endswith("/patients"):
+            raise KeyboardInterrupt
+        return append(df, folder, batch_id)
+
+    monkeypatch.setattr(lake, "append_batch", stop_at_patients)
+    with pytest.raises(KeyboardInterrupt):
+        intake.register_patients_to(spark, small_root, work)
+    monkeypatch.setattr(lake, "append_batch", append)
+    expected = intake.register_patients_job(spark, small_root).count()
+    for _ in range(2):
+        persons = intake.register_patients_to(spark, small_root, work)
+        assert persons.count() == persons.select("customer_id").distinct().count() == expected > 0
+        for name, key in (("patients", "customer_id"), ("contacts", "contact_id")):
+            stored = lake.read_batches(spark, os.path.join(work, name), TABLE_SCHEMAS[name])
+            assert sorted(r[0] for r in stored.select(key).collect()) == sorted(r[0] for r in persons.select(key).collect())
+
+
+def test_merging_the_result_feed_again_changes_nothing(spark, odd_root):
+    table = os.path.join(tempfile.mkdtemp(prefix="run-tests-"), "current")
+    expected = sorted(map(repr, results.upsert_test_results_job(spark, odd_root).collect()))
+    for version in (1, 2):
+        assert sorted(map(repr, results.upsert_test_results_to(spark, odd_root, table).collect())) == expected
+        assert lake.committed_versions(spark, table)[-1] == version
+
+
 def test_odd_letters_and_times(spark):
     rows = spark.createDataFrame([("ßa", "08:00\n"), ("aİb", "8:00"), ("o'brien", "24:00")], "name string, at string")
     found = rows.select(title_case(F.col("name")).alias("once"), title_case(title_case(F.col("name"))).alias("twice"), time_is_valid(F.col("at")).alias("valid")).collect()

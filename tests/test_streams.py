@@ -115,8 +115,7 @@ def test_stream_test_upsert_equals_batch(spark, root):
     _same(got, current_tests(LabTables(spark, root).customer_tests), [])
 
 
-def test_stream_customer_report_equals_batch(spark, small_root):
-    root = small_root
+def test_stream_customer_report_equals_batch(spark, root):
     got = _drain_twice(
         lambda source, work: stream_results.stream_customer_report(spark, source, root, work, max_files_per_trigger=1),
         root, "customer_tests", "order_id",
