@@ -10,6 +10,7 @@ search asks for the terms within a distance of the rarest one instead.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -153,7 +154,7 @@ def item_phrases(items: DataFrame, size: int) -> DataFrame:
 def _passes(phrases: DataFrame) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
     """Phrases as arrays of bounded size, grouped by length."""
     rows = phrases.toLocalIterator(prefetchPartitions=False)
-    while block := [r for r, _ in zip(rows, range(PHRASES_A_PASS))]:
+    while block := list(islice(rows, PHRASES_A_PASS)):
         texts = pa.array([" ".join(r.words) for r in block])
         _, _, data, offsets = next(tokens.slices(texts, max_bytes=1 << 40))
         words = tokens.Words(data, offsets, tokens.ALPHANUMERIC, lower=True)
