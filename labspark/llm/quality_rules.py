@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labspark.llm.storage import finished
+
 _SPACES = " \t\n\u000b\f\r"
 _SYMBOLS = "#*$%&|<>"
 
@@ -18,11 +20,10 @@ _SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 #: Largest percentage of words in repeated three-word runs.
 MAX_REPEATED = 50
-#: A line is boilerplate from this many documents of its host ...
+#: A line is boilerplate from this many documents of its host.
 MIN_LINE_DOCUMENTS = 20
-#: ... if they are also this share of the host's documents.  The share bounds the
-#: boilerplate lines of a host at (mean lines a document) / share.
-MIN_LINE_SHARE = 0.05
+#: Parts that the documents of a boilerplate line are dealt over, as one line can stand in most documents.
+_LINE_PARTS = 32
 #: A document is rejected if boilerplate lines hold more than this share of it.
 MAX_REMOVED_SHARE = 0.5
 
@@ -75,57 +76,49 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     )
 
 
-def _normal_lines(text: Column) -> Column:
-    """(hash, characters, line) of every non-blank line, with case, spacing and digits levelled for the hash."""
+def _host_lines(host: Column, text: Column) -> Column:
+    """(line, chars, place) of every non-blank line; ``line`` hashes it with its host, with case, spacing and digits levelled."""
     plain = lambda line: F.translate(F.lower(_without(line, _SPACES)), "123456789", "000000000")
     lines = F.transform(
         F.split(F.coalesce(text, F.lit("")), "\n"),
-        lambda line: let(plain(line), lambda p: F.struct(F.xxhash64(p).alias("hash"), F.length(p).alias("chars"), line.alias("line"))),
+        lambda line, i: let(plain(line), lambda p: F.struct(F.xxhash64(host, p).alias("line"), F.length(p).alias("chars"), i.alias("place"))),
     )
-    return lines
+    return F.filter(lines, lambda x: x["chars"] > 0)
 
 
-def boilerplate_lines(documents: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS, min_share: float = MIN_LINE_SHARE) -> DataFrame:
-    """(source, lines): hashes of the lines that many different documents of a host hold.
+def boilerplate_lines(documents: DataFrame, min_documents: int = MIN_LINE_DOCUMENTS) -> DataFrame:
+    """(_key, boilerplate): the places and characters of lines that many different documents of the host hold.
 
-    Copies of one document are one document here: documents count by the
-    smallest hash of their three-word runs, which copies and near copies share.
+    ``documents`` has _host, _key (one value a document) and text.  Documents
+    with the same smallest hash of three-word runs count as one.
     """
-    lines = F.array_distinct(F.transform(F.filter(_normal_lines(F.col("text")), lambda x: x["chars"] > 0), lambda x: x["hash"]))
-    sketched = documents.select(
-        "source", let(words_of(F.col("text")), lambda w: F.array_min(window_hashes(w))).alias("sketch"), lines.alias("lines")
-    )
-    # the null line stands for the document itself, so one aggregate counts both
-    rows = sketched.select("source", "sketch", F.explode(F.concat(F.array(F.lit(None).cast("long")), "lines")).alias("line"))
-    seen = rows.groupBy("source", "line", "sketch").agg(F.lit(1).alias("one")).groupBy("source", "line").agg(F.count("one").alias("n"))
-    frequent = seen.where((F.col("n") >= min_documents) | F.col("line").isNull())
-    return (
-        frequent.groupBy("source")
-        .agg(F.max(F.when(F.col("line").isNull(), F.col("n"))).alias("total"), F.collect_list(F.when(F.col("line").isNotNull(), F.struct("line", "n"))).alias("found"))
-        .select("source", F.expr(f"transform(filter(found, x -> x.n >= {min_share} * total), x -> x.line)").alias("boilerplate"))
-        .where(F.size("boilerplate") > 0)
-    )
+    lines = finished(documents.select("_key", let(words_of(F.col("text")), lambda w: F.array_min(window_hashes(w))).alias("copy"), _host_lines(F.col("_host"), F.col("text")).alias("lines")))
+    different = lines.select("copy", F.explode("lines.line").alias("line")).distinct()
+    frequent = different.groupBy("line").count().where(F.col("count") >= min_documents)
+    part = F.explode(F.sequence(F.lit(0), F.lit(_LINE_PARTS - 1))).alias("part")
+    placed = lines.select("_key", F.pmod("_key", F.lit(_LINE_PARTS)).cast("int").alias("part"), F.inline("lines"))
+    # a set, as rows given twice share their key
+    return placed.join(frequent.select("line", part), ["line", "part"]).groupBy("_key").agg(F.collect_set(F.struct("place", "chars")).alias("boilerplate"))
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
     """Every document with its statistics, verdict and text without boilerplate lines.
 
-    ``documents`` needs ``text`` and ``source``.  Adds the columns of
+    ``documents`` needs ``doc_id``, ``text`` and ``source``.  Adds the columns of
     ``text_statistics``, base_failed, removed_chars (non-blank characters in
     boilerplate lines), kept and clean_text.  A null text has no words and fails;
     documents without source form one host.  Columns of these names are replaced.
     """
-    added = ["boilerplate", "_host"]
-    found = boilerplate_lines(documents).select(F.coalesce("source", F.lit("")).alias("_host"), "boilerplate")
+    added = ["boilerplate", "_host", "_key"]
+    keyed = documents.drop(*added).withColumn("_host", F.coalesce("source", F.lit(""))).withColumn("_key", F.xxhash64("doc_id", "_host", "text"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    listed = lambda x: (x["chars"] > 0) & F.array_contains(F.col("boilerplate"), x["hash"])
-    removed = F.aggregate(F.filter(_normal_lines(F.col("text")), listed), F.lit(0).cast("long"), lambda n, x: n + x["chars"])
-    rest = F.array_join(F.transform(F.filter(_normal_lines(F.col("text")), lambda x: ~listed(x)), lambda x: x["line"]), "\n")
+    removed = F.aggregate("boilerplate", F.lit(0).cast("long"), lambda n, x: n + x["chars"])
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(F.col("boilerplate.place"), i)), "\n")
     return (
-        text_statistics(documents.drop(*added).withColumn("_host", F.coalesce("source", F.lit(""))))
-        .join(found, "_host", "left")
+        text_statistics(keyed)
         .withColumn("base_failed", base_failed)
-        .withColumn("removed_chars", F.when(F.col("boilerplate").isNull(), F.lit(0).cast("long")).otherwise(removed))
+        .join(boilerplate_lines(keyed), "_key", "left")
+        .withColumn("removed_chars", F.coalesce(removed, F.lit(0).cast("long")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("removed_chars") <= MAX_REMOVED_SHARE * F.col("word_chars")))
         .withColumn("clean_text", F.when(F.col("removed_chars") == 0, F.col("text")).otherwise(rest))
         .drop(*added)
