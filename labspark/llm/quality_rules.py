@@ -90,9 +90,9 @@ def boilerplate_lines(documents: DataFrame, min_documents: int = MIN_LINE_DOCUME
     """(_key, boilerplate): the places and characters of lines that many different documents of the host hold.
 
     ``documents`` has _host, _key (one value a document) and text.  Documents
-    with the same smallest hash of three-word runs count as one.
+    with exactly the same text count as one.
     """
-    lines = finished(documents.select("_key", let(words_of(F.col("text")), lambda w: F.array_min(window_hashes(w))).alias("copy"), _host_lines(F.col("_host"), F.col("text")).alias("lines")))
+    lines = finished(documents.select("_key", F.xxhash64("text").alias("copy"), _host_lines(F.col("_host"), F.col("text")).alias("lines")))
     different = lines.select("copy", F.explode("lines.line").alias("line")).distinct()
     frequent = different.groupBy("line").count().where(F.col("count") >= min_documents)
     part = F.explode(F.sequence(F.lit(0), F.lit(_LINE_PARTS - 1))).alias("part")
