@@ -21,6 +21,8 @@ _CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|private|access|auth)[ _-]?key)["']?[ \t]*(?:[:=]|:=|=>)[ \t]*["']?([^\s"'<>,;|]{8,})""",
     re.ASCII | re.IGNORECASE,
 )
+#: What goes on after an assigned value, up to the characters that end a value in any context.
+_REST = re.compile(r"""[^\s"'<>,;|]*""")
 #: Values that take at least this many guesses (as a power of ten) are secrets.
 MIN_GUESSES_LOG10 = 8.0
 
@@ -33,23 +35,27 @@ def secret_spans(text: str | None) -> list[dict]:
 
     Kinds: assign (a credential word with a value of 6 or more characters),
     access (cloud access key ids), hex (24 or more hexadecimal digits) and guess
-    (any other value in a credential context that is hard to guess and overlaps
-    none of the others).  ``value_start`` is where the secret itself begins.
+    (the whole value where an assigned one goes on with other characters, and any
+    value in a credential context that is hard to guess and that no other span
+    covers).  ``value_start`` is where the secret itself begins.
     """
     if not text:
         return []
     found = [("assign", *m.span(), m.start(2)) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span(), m.start()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span(), m.start()) for m in _HEX.finditer(text)]
+    for kind, start, end, value in found[:]:
+        if kind == "assign" and (whole := _REST.match(text, end).end()) > end:
+            found.append(("guess", start, whole, value))
     taken = sorted((start, end) for _, start, end, _ in found)
-    at = 0
+    at = reach = 0
     spans = [(kind, start, end, value, guess_cost(text[value:end])) for kind, start, end, value in found]
     for m in _CONTEXT.finditer(text):
-        start, end = m.span()
-        while at < len(taken) and taken[at][1] <= start:
+        while at < len(taken) and taken[at][0] <= m.start(1):
+            reach = max(reach, taken[at][1])
             at += 1
-        if not any(s < end and e > start for s, e in taken[at : at + 3]) and (cost := guess_cost(m[1])) >= MIN_GUESSES_LOG10:
-            spans.append(("guess", start, end, m.start(1), cost))
+        if reach < m.end() and (cost := guess_cost(m[1])) >= MIN_GUESSES_LOG10:
+            spans.append(("guess", *m.span(), m.start(1), cost))
     spans.sort(key=lambda s: (s[1], _KINDS.index(s[0])))
     return [dict(zip(("kind", "start", "end", "value_start", "guesses_log10"), s)) for s in spans]
 
