@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labspark.llm import tokens
@@ -108,18 +108,19 @@ class LanguageModel:
         label = np.array([self.languages.index(x) for x in languages])
         _, _, data, offsets = next(tokens.slices(pa.array(texts), 1 << 40))
         words = tokens.Words(data, offsets, lower=True)
-        # a few short runs of each text, mixed into chains of one to four languages
+        # a few short runs of each text, mixed into chains of one to four languages; texts of fewer words are one run
         size = CHAIN // 4
-        runs = [(s, t) for t, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])) for s in rng.permutation(np.arange(a, max(b - size, a) + 1, size))[:8] if b - a >= size]
-        if not runs:
-            runs = [(a, t) for t, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])) if b > a]
-            size = 1
+        runs = [
+            (s, min(size, b - a), t)
+            for t, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])) if b > a
+            for s in rng.permutation(np.arange(a, max(b - size, a) + 1, size))[:8]
+        ]
         if not runs:
             return
         order = np.concatenate([np.arange(len(runs)), rng.permutation(len(runs))])
-        first_word, text = np.array(runs).T
-        chosen = (first_word[order][:, None] + np.arange(size)).ravel()
-        gold = np.repeat(label[text[order]], size)
+        first_word, length, text = np.array(runs)[order].T
+        chosen = tokens.ranges(first_word, length)
+        gold = np.repeat(label[text], length)
         single, grams, begin, end = _features(data, words)
         starts, lengths = _chains(np.arange(0, len(chosen) + CHAIN, CHAIN).clip(max=len(chosen)))
         count = (end - begin)[chosen]
@@ -151,15 +152,19 @@ class LanguageModel:
 
 
 def train(documents: DataFrame, texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """A model of ``documents`` (doc_id, text, lang), fitted on at most ``texts`` rows spread over the languages."""
+    """A model of ``documents`` (doc_id, text, lang), fitted on at most ``texts`` rows, as many of each language, and one at least."""
     labelled = documents.where("text is not null and lang is not null")
     counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([], [])
-    share = {lang: min(1.0, 1.2 * texts / len(counts) / n) for lang, n in counts.items()}
+    most = max(texts // len(counts), 1)
+    # a draw of somewhat more than needed keeps the sort small
+    share = {lang: min(1.0, (2 * most + 20) / n) for lang, n in counts.items()}
     chance = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")]
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
-    rows = labelled.where(draw < chance).select("text", "lang").limit(texts).collect()
+    draw = F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    drawn = labelled.select("text", "lang", draw.alias("draw")).where(F.col("draw") < chance)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    rows = drawn.withColumn("place", place).where(F.col("place") <= most).select("text", "lang").collect()
     return LanguageModel([r.text for r in rows], [r.lang for r in rows])
 
 
