@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labspark.llm import tokens
-from labspark.llm.storage import finished
+from labspark.llm.storage import WrittenTable, finished, release_shuffles
 
 LONGEST = 4
 #: Words shared by neighbouring chunks: all but one of the longest phrase.
@@ -204,16 +204,20 @@ def _words_from_to(phrase: str, start: int | Column, length: int | Column) -> Co
 
 def phrase_counts(documents: DataFrame, least: int = 30) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, size, a) of all words and phrases that occur ``least`` times, and (lang, n) of all words."""
+    spark = documents.sparkSession
     docs = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    parsed = docs.mapInArrow(_parse, _CHUNKS)
-    chunks = finished(
-        parsed.groupBy("lang", "chunk", "opens").agg(F.count(F.lit(1)).alias("weight"), F.first("n_words").alias("n_words"))
-    ).withColumn("lang_key", F.xxhash64("lang"))
-    totals = chunks.groupBy("lang").agg(F.sum(F.col("weight") * F.col("n_words")).alias("n"))
+    table = WrittenTable(
+        docs.mapInArrow(_parse, _CHUNKS).groupBy("lang", "chunk", "opens").agg(F.count(F.lit(1)).alias("weight"), F.first("n_words").alias("n_words"))
+    )
+    chunks = table.read().withColumn("lang_key", F.xxhash64("lang"))
+    totals = finished(chunks.groupBy("lang").agg(F.sum(F.col("weight") * F.col("n_words")).alias("n")))
     words = _frequent_filter(chunks.mapInArrow(_count_hashes(1, None), "key long, n long"), least)
+    release_shuffles(spark)
     pairs = _frequent_filter(chunks.mapInArrow(_count_hashes(2, words), "key long, n long"), least)
     counted = chunks.mapInArrow(_count_texts(words, pairs), "lang string, phrase string, size int, a long")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where(F.col("a") >= least), totals
+    counts = finished(counted.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
+    table.remove()
+    return counts, totals
 
 
 def collocations(documents: DataFrame, least: int = 30, covered: int = 80, top: int = 2000) -> DataFrame:
@@ -232,7 +236,6 @@ def collocations(documents: DataFrame, least: int = 30, covered: int = 80, top:
     count as often as they stand there.
     """
     counts, totals = phrase_counts(documents, least)
-    counts = finished(counts)
     phrases = counts.where("size > 1")
     cuts = phrases.select("lang", "phrase", "size", "a", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k")).select(
         "*", _words_from_to("phrase", 1, F.col("k")).alias("left"), _words_from_to("phrase", F.col("k") + 1, F.col("size") - F.col("k")).alias("right")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,13 +16,36 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
 
 
-def finished(df: DataFrame) -> DataFrame:
-    """``df`` computed and checkpointed, once the shuffle files of earlier steps are gone.
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of steps that nothing needs any more.
 
-    Spark deletes shuffle files when both Python and the JVM have dropped their
-    plans, which a driver with spare memory would put off until disks are full.
+    Spark deletes them when both Python and the JVM have dropped their plans,
+    which a driver with spare memory would put off until disks are full.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
+    spark.sparkContext._jvm.System.gc()
+
+
+def finished(df: DataFrame) -> DataFrame:
+    """``df`` computed and checkpointed, once the shuffle files of earlier steps are gone."""
+    ensure_checkpoint_dir(df.sparkSession)
+    release_shuffles(df.sparkSession)
     return df.checkpoint()
+
+
+class WrittenTable:
+    """``df`` as a compressed table in the shared folder; ``remove`` deletes it when all is read."""
+
+    def __init__(self, df: DataFrame):
+        self.spark = df.sparkSession
+        ensure_checkpoint_dir(self.spark)
+        self.path = f"{self.spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+        df.write.option("compression", "zstd").parquet(self.path)
+        self.schema = df.schema
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def remove(self) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
