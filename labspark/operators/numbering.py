@@ -129,6 +129,37 @@ def with_previous(
     return out.drop(seq)
 
 
+def carry_forward(
+    numbered: DataFrame, seq: str, partition_by: Sequence[str], values: dict[str, Column], rows_a_block: int = 250_000
+) -> DataFrame:
+    """For each row, the latest non-null value of each expression among it and the earlier rows of its group.
+
+    ``numbered`` carries dense positions ``seq`` that keep each group together
+    (see :func:`number_rows`).  The positions are cut into equal blocks: a window
+    looks back inside the row's block, and one row per block and group carries
+    the last values over the border.  So a long group is shared by many tasks.
+    """
+    rows = numbered.select(
+        "*", F.floor(F.col(seq) / rows_a_block).alias("_block"), *[v.alias(f"_in_{name}") for name, v in values.items()]
+    )
+    tails = rows.groupBy("_block", *partition_by).agg(
+        *[F.max(F.when(F.col(f"_in_{n}").isNotNull(), F.struct(seq, F.col(f"_in_{n}").alias("v")))).alias(f"_tail_{n}") for n in values]
+    )
+    earlier = Window.partitionBy(*partition_by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tails.select(
+        F.col("_block").alias("_to_block"), *[F.col(c).alias(f"_of_{c}") for c in partition_by],
+        *[F.last(f"_tail_{n}", ignorenulls=True).over(earlier)["v"].alias(f"_carried_{n}") for n in values],
+    )
+    inside = Window.partitionBy("_block", *partition_by).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    looked = rows.select("*", *[F.last(f"_in_{n}", ignorenulls=True).over(inside).alias(f"_inside_{n}") for n in values])
+    same = F.col("_block") == F.col("_to_block")
+    for c in partition_by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return looked.join(carried, same, "left").select(
+        *numbered.columns, *[F.coalesce(f"_inside_{n}", f"_carried_{n}").alias(n) for n in values]
+    )
+
+
 def trailing_mean(
     df: DataFrame,
     partition_by: Sequence[str],

@@ -49,8 +49,8 @@ def series_catalogue(qc_analytes: DataFrame, analytes: DataFrame, analyzers: Dat
 
 
 def runs_with_series(qc_values: DataFrame, series: DataFrame) -> DataFrame:
-    """Distinct runs joined to their series (runs of unknown series drop out)."""
-    return distinct_runs(qc_values).join(series, "qc_analyte_id", "inner")
+    """Distinct runs joined to their series; a run of an unknown series keeps null series fields."""
+    return distinct_runs(qc_values).join(series, "qc_analyte_id", "left")
 
 
 def series_without_runs(qc_values: DataFrame, series: DataFrame) -> DataFrame:
@@ -96,6 +96,17 @@ def qc_report(qc_analytes, qc_values, analytes, analyzers) -> DataFrame:
     )
 
 
+def qc_runs(qc_analytes, qc_values, analytes, analyzers, start=None, end=None, analyte_names=None) -> DataFrame:
+    """The flagged runs of chosen analytes within an inclusive period, numbered as in the whole :func:`qc_report`.
+
+    ``None`` selects all analytes, an empty list none.  A start after the end is an error.
+    """
+    check_period(start, end)
+    report = qc_report(qc_analytes, qc_values, analytes, analyzers)
+    dated = F.col("qc_date").isNotNull() & in_period(F.col("qc_date"), start, end)
+    return report.filter(dated & in_list(F.col("analyte_name"), analyte_names))
+
+
 def qc_summary(qc_analytes, qc_values, analytes, analyzers) -> DataFrame:
     """All-time mean and sample SD of each series with runs, rounded half away from zero to 1 place.
 
@@ -167,7 +178,30 @@ def levey_jennings(qc_analytes, qc_values, analytes, start=None, end=None, analy
     )
 
 
-def westgard_runs(qc_analytes, qc_values, analytes) -> DataFrame:
+def runs_with_deviation(qc_analytes, qc_values, analytes=None) -> DataFrame:
+    """Distinct runs with their series, the deviation ``_d``, the width ``_w`` (two ``one_sd``) and ``_secs`` of the day.
+
+    Without ``analytes`` the analyte's name is left out.  A run of an unknown
+    series keeps null series fields.
+    """
+    series = qc_analytes.select("qc_analyte_id", "analyte_id", "serial_id", "qc_level", "qc_mean", "qc_range_low")
+    if analytes is not None:
+        series = series.join(F.broadcast(analytes.select("analyte_id", "analyte_name")), "analyte_id", "left")
+    else:
+        series = series.withColumn("analyte_name", F.lit(None).cast("string"))
+    return distinct_runs(qc_values).join(F.broadcast(series), "qc_analyte_id", "left").select(
+        "*",
+        wg.deviation(F.col("qc_value"), F.col("qc_mean")).alias("_d"),
+        wg.width(F.col("qc_range_low"), F.col("qc_mean")).alias("_w"),
+        time_seconds(F.col("qc_time")).alias("_secs"),
+    )
+
+
+#: The order of a series' runs: by date, time of day and run id.
+RUN_ORDER = ["qc_date", "_secs", "qc_value_id"]
+
+
+def westgard_runs(qc_analytes, qc_values, analytes=None) -> DataFrame:
     """Every run evaluated against the four Westgard-style rules, with series columns.
 
     ``one_sd`` is half the distance from the assigned mean to the *low* end of
@@ -184,28 +218,18 @@ def westgard_runs(qc_analytes, qc_values, analytes) -> DataFrame:
     day and run id.  ``delta_sdi`` is previous SDI minus this SDI, 0 on a
     series' first run.
     """
-    series = F.broadcast(
-        qc_analytes.select("qc_analyte_id", "analyte_id", "serial_id", "qc_level", "qc_mean", "qc_range_low").join(
-            F.broadcast(analytes.select("analyte_id", "analyte_name")), "analyte_id", "left"
-        )
-    )
-    runs = distinct_runs(qc_values).join(series, "qc_analyte_id", "inner")
-    runs = runs.select(
-        "*",
-        wg.deviation(F.col("qc_value"), F.col("qc_mean")).alias("_d"),
-        wg.width(F.col("qc_range_low"), F.col("qc_mean")).alias("_w"),
-        time_seconds(F.col("qc_time")).alias("_secs"),
-    ).withColumn("sdi", wg.sdi(F.col("_d"), F.col("_w")))
+    runs = runs_with_deviation(qc_analytes, qc_values, analytes).withColumn("sdi", wg.sdi(F.col("_d"), F.col("_w")))
     runs = with_previous(
         runs,
         ["qc_analyte_id"],
-        ["qc_date", "_secs", "qc_value_id"],
+        RUN_ORDER,
         ["qc_value_id", "_d", "sdi"],
     )
     d, w, pd = F.col("_d"), F.col("_w"), F.col("prev__d")
     return runs.select(
         "qc_value_id",
         "qc_analyte_id",
+        "analyte_id",
         "serial_id",
         "qc_level",
         "qc_date",
@@ -354,7 +378,8 @@ def qc_violation_rates(qc_analytes, qc_values, analytes, analyzers) -> DataFrame
         F.array("rule_1_2s", "rule_2_2s", "rule_1_3s", "rule_r_4s"), F.lit("VIOLATION")
     )
     agg = (
-        runs.withColumn("month", month_start(F.col("qc_date")))
+        runs.where("serial_id is not null")
+        .withColumn("month", month_start(F.col("qc_date")))
         .groupBy("serial_id", "month")
         .agg(
             F.count(F.lit(1)).alias("n_runs"),
@@ -424,6 +449,8 @@ def qc_robust_limits(qc_values: DataFrame, k: int = 3) -> DataFrame:
 # --------------------------------------------------------------------------- jobs over a table root
 
 DEFAULT_CUMULATIVE_PERIOD = (dt.date(2024, 6, 1), dt.date(2024, 8, 31))
+DEFAULT_LOOKUP_PERIOD = (dt.date(2024, 7, 1), dt.date(2024, 12, 31))
+DEFAULT_LOOKUP_ANALYTES: Sequence[str] = ("SODIUM", "GLUCOSE", "HEMATOCRIT")
 DEFAULT_CHART_PERIOD = (dt.date(2025, 1, 1), dt.date(2025, 3, 31))
 DEFAULT_CHART_ANALYTES: Sequence[str] = ("SODIUM", "POTASSIUM")
 
@@ -433,6 +460,11 @@ def qc_report_job(spark: SparkSession, root: str) -> DataFrame:
     return qc_report(t.qc_analytes, t.qc_values, t.analytes, t.analyzers)
 
 
+def qc_runs_job(spark: SparkSession, root: str, start=DEFAULT_LOOKUP_PERIOD[0], end=DEFAULT_LOOKUP_PERIOD[1], analyte_names=DEFAULT_LOOKUP_ANALYTES) -> DataFrame:
+    t = LabTables(spark, root)
+    return qc_runs(t.qc_analytes, t.qc_values, t.analytes, t.analyzers, start, end, analyte_names)
+
+
 def qc_summary_job(spark: SparkSession, root: str) -> DataFrame:
     t = LabTables(spark, root)
     return qc_summary(t.qc_analytes, t.qc_values, t.analytes, t.analyzers)

@@ -20,7 +20,7 @@ WITH raw AS (
            s.units_of_measure, s.make, s.model,
            CASE WHEN runs.qc_value > s.qc_range_high THEN 'High'
                 WHEN runs.qc_value < s.qc_range_low THEN 'Low' ELSE 'Normal' END AS alert
-    FROM runs JOIN s ON s.qc_analyte_id = runs.qc_analyte_id
+    FROM runs LEFT JOIN s ON s.qc_analyte_id = runs.qc_analyte_id
     UNION ALL
     SELECT NULL, NULL, NULL, s.qc_level, s.analyte_name, NULL, s.units_of_measure, s.make, s.model, 'Normal'
     FROM s WHERE s.qc_analyte_id NOT IN (SELECT qc_analyte_id FROM qc_values)

@@ -42,7 +42,7 @@ def stream_qc_report(
     t = LabTables(spark, catalogue_root)
     series = series_catalogue(t.qc_analytes, t.analytes, t.analyzers)
     runs = _runs_stream(spark, source_dir, file_glob, max_files_per_trigger)
-    flagged = runs.join(series, "qc_analyte_id", "inner").select(
+    flagged = runs.join(series, "qc_analyte_id", "left").select(
         *[c for c in QC_STREAM_COLUMNS if c != "alert"],
         flag_range(F.col("qc_value"), F.col("qc_range_low"), F.col("qc_range_high")).alias("alert"),
     )
