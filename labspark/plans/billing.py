@@ -21,22 +21,38 @@ def _prices(panels: DataFrame) -> DataFrame:
     return F.broadcast(panels.select("panel_id", "panel_charge"))
 
 
-def itemized_charges(lab_orders, panels, patients) -> DataFrame:
+def itemized_rows(lab_orders, panels, patients) -> DataFrame:
     """One row per order with the patient's name and its panel's current price.
 
-    Orders with a null or unknown customer or panel are kept with nulls.  Rows
-    are numbered by order id.
+    Orders with a null or unknown customer or panel are kept with nulls.
     """
     orders = distinct_orders(lab_orders).select("order_id", "customer_id", "panel_id")
     rows = orders.join(_prices(panels), "panel_id", "left").join(
         patients.select("customer_id", "first_name", "last_name"), "customer_id", "left"
     )
-    rows = rows.select("customer_id", "order_id", "first_name", "last_name", "panel_charge")
-    return number_rows(rows, ["order_id"]).select(
+    return rows.select("customer_id", "order_id", "first_name", "last_name", "panel_charge")
+
+
+def itemized_charges(lab_orders, panels, patients) -> DataFrame:
+    """The itemised charges of all orders (:func:`itemized_rows`), numbered by order id."""
+    return number_rows(itemized_rows(lab_orders, panels, patients), ["order_id"]).select(
         "unique_id", "customer_id", "order_id", "first_name", "last_name", "panel_charge"
     )
 
 
+def customer_statement(lab_orders, panels, patients, customer_id: int) -> DataFrame:
+    """One customer's orders with the current price of each panel, and their exact total on every row.
+
+    An order without a known panel is listed without a price; the total is null
+    when no order has one.  The customer is picked out first, so only their rows
+    are joined; the total is one value of one customer.
+    """
+    own = F.col("customer_id") == F.lit(customer_id)
+    lines = itemized_rows(lab_orders.where(own), panels, patients.where(own))
+    total = lines.agg(F.sum("panel_charge").cast("decimal(22,2)").alias("total_charge"))
+    return lines.join(F.broadcast(total)).select("customer_id", "order_id", "first_name", "last_name", "panel_charge", "total_charge")
+
+
 def charge_totals(lab_orders, panels, patients) -> DataFrame:
     """Sum of the current panel prices of every order of each customer.
 
@@ -84,12 +100,19 @@ def approx_patients_per_month(lab_orders, relative_sd: float = 0.01) -> DataFram
 
 # --------------------------------------------------------------------------- jobs over a table root
 
+#: The care-home account, which places the most orders.
+DEFAULT_CUSTOMER = 100000
 
 def itemized_charges_job(spark: SparkSession, root: str) -> DataFrame:
     t = LabTables(spark, root)
     return itemized_charges(t.lab_orders, t.panels, t.patients)
 
 
+def customer_statement_job(spark: SparkSession, root: str, customer_id: int = DEFAULT_CUSTOMER) -> DataFrame:
+    t = LabTables(spark, root)
+    return customer_statement(t.lab_orders, t.panels, t.patients, customer_id)
+
+
 def charge_totals_job(spark: SparkSession, root: str) -> DataFrame:
     t = LabTables(spark, root)
     return charge_totals(t.lab_orders, t.panels, t.patients)

@@ -27,31 +27,40 @@ WORKLIST_COLUMNS = [
 ]
 
 
-def collection_worklist(
-    lab_orders, samples, panels, patients, customer_tests, one_per_order: bool = False, merged: bool = False
-) -> DataFrame:
-    """Orders still waiting for a sample, with the tube each needs.
-
-    As the stored report does, an order appears once per test (the tests add
-    no column); ``one_per_order=True`` skips that expansion.  ``barcode_id`` is
-    always null, since no tube exists yet.  Rows are numbered by customer id,
-    order id and test id (nulls last).
-    """
+def orders_without_sample(lab_orders, samples) -> DataFrame:
+    """Distinct orders that no tube has been collected for."""
     orders = distinct_orders(lab_orders).select("order_id", "customer_id", "panel_id")
-    waiting = orders.join(samples.select("order_id"), "order_id", "left_anti")
-    if not one_per_order:
-        tests = (customer_tests if merged else current_tests(customer_tests)).select("order_id", "test_id")
-        waiting = waiting.join(tests, "order_id", "left")
+    return orders.join(samples.select("order_id"), "order_id", "left_anti")
+
+
+def worklist_rows(waiting, panels, patients, tests=None) -> DataFrame:
+    """The tube that each waiting order needs, once per test of the order (once in all without ``tests``)."""
+    if tests is not None:
+        waiting = waiting.join(tests.select("order_id", "test_id"), "order_id", "left")
     else:
         waiting = waiting.withColumn("test_id", F.lit(None).cast("long"))
     tube = F.broadcast(panels.select("panel_id", "panel_name", "container_type", "container_color", "sample_type"))
     rows = waiting.join(tube, "panel_id", "left").join(
         patients.select("customer_id", "first_name", "last_name"), "customer_id", "left"
     )
-    rows = rows.select(
+    return rows.select(
         "order_id", "customer_id", "first_name", "last_name", "panel_name",
         F.lit(None).cast("long").alias("barcode_id"), "container_type", "container_color", "sample_type", "test_id",
     )
+
+
+def collection_worklist(
+    lab_orders, samples, panels, patients, customer_tests, one_per_order: bool = False, merged: bool = False
+) -> DataFrame:
+    """Orders still waiting for a sample, with the tube each needs.
+
+    As the stored report does, an order appears once per test (the tests add
+    no column); ``one_per_order=True`` skips that expansion.  ``barcode_id`` is
+    always null, since no tube exists yet.  Rows are numbered by customer id,
+    order id and test id (nulls last).
+    """
+    tests = None if one_per_order else customer_tests if merged else current_tests(customer_tests)
+    rows = worklist_rows(orders_without_sample(lab_orders, samples), panels, patients, tests)
     return number_rows(rows, ["customer_id", "order_id", "test_id"]).select(*WORKLIST_COLUMNS)
 
 

@@ -64,6 +64,8 @@ def stream_order_fanout(
     """As orders arrive, create their charge, sample and pending tests, and keep the
     itemised-charges and collection reports current.
 
+    A batch adds the report rows of its own orders to ``itemized_charges`` and
+    ``collection_worklist`` (without the row numbers of the full reports).
     Returns one row per distinct order seen, with how many charges, samples and
     pending tests it received.
     """
@@ -82,13 +84,14 @@ def stream_order_fanout(
         )
         for name, rows in fan_out_orders(spark, t, fresh, work_root, batch_id, test_floor).items():
             lake.append_batch(rows, _dir(work_root, name), batch_id)
-        seen = lake.read_batches(spark, orders_dir, order_schema, before=batch_id + 1)
-        samples = _with(t.samples, lake.read_batches(spark, _dir(work_root, "samples"), TABLE_SCHEMAS["samples"], before=batch_id + 1))
-        tests = _with(t.customer_tests, lake.read_batches(spark, _dir(work_root, "tests"), TABLE_SCHEMAS["customer_tests"], before=batch_id + 1))
-        lake.write_version(billing.itemized_charges(seen, t.panels, t.patients), _dir(work_root, "itemized_charges"))
-        lake.write_version(
-            worklists.collection_worklist(seen, samples, t.panels, t.patients, tests), _dir(work_root, "collection_worklist")
-        )
+        # Each order is new once, so its report rows are written once and never change.
+        created = {n: lake.read_batches(spark, _dir(work_root, n), TABLE_SCHEMAS[table], before=batch_id + 1) for n, table in (("samples", "samples"), ("tests", "customer_tests"))}
+        lake.append_batch(billing.itemized_rows(fresh, t.panels, t.patients), _dir(work_root, "itemized_charges"), batch_id)
+        waiting = worklists.orders_without_sample(fresh, _with(t.samples, created["samples"]))
+        tests = _with(t.customer_tests, created["tests"])
+        ids = tests.join(waiting, "order_id", "left_semi").select("test_id")
+        tests = current_tests(tests.join(ids, "test_id", "left_semi"))
+        lake.append_batch(worklists.worklist_rows(waiting, t.panels, t.patients, tests), _dir(work_root, "collection_worklist"), batch_id)
 
     run_available(stream.writeStream.foreachBatch(persisted_batch(process)), _dir(work_root, "_checkpoints/order_fanout"))
     return order_fanout_counts(spark, work_root)
@@ -112,13 +115,13 @@ def order_fanout_counts(spark: SparkSession, work_root: str) -> DataFrame:
 
 def stream_charge_totals(
     spark: SparkSession, source_dir: str, tables_root: str, work_root: str,
-    file_glob: str | None = None, max_files_per_trigger: int | None = None, compact_every: int = 8,
+    file_glob: str | None = None, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Each customer's running total of panel prices as orders arrive.
 
     A repeated order id counts once (also across batches); late orders always
     count.  The streaming aggregate keeps one row per customer and emits only
-    the totals a batch changed, which are appended to a keyed log (the latest
+    the totals a batch changed, which are appended as plain Parquet (the latest
     total of each customer wins).
     """
     t = LabTables(spark, tables_root)
@@ -135,12 +138,10 @@ def stream_charge_totals(
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Only the customers whose totals this batch changed are written.
         updated = batch.join(names, "customer_id", "left").select("customer_id", "first_name", "last_name", "total_charge")
-        lake.append_keyed(updated, target, batch_id, ["customer_id"])
-        if (batch_id + 1) % compact_every == 0:
-            lake.compact_keyed(spark, target, schema, ["customer_id"], batch_id)
+        lake.append_changes(updated, target, batch_id)
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(persisted_batch(merge)), _dir(work_root, "_checkpoints/charge_totals"))
-    return lake.read_keyed(spark, target, schema, ["customer_id"])
+    return lake.read_changes(spark, target, schema, ["customer_id"])
 
 
 PATIENT_COLUMNS = TABLE_SCHEMAS["patients"].fieldNames()
@@ -149,15 +150,14 @@ CONTACT_COLUMNS = TABLE_SCHEMAS["contacts"].fieldNames()
 
 def place_request_batch(
     spark: SparkSession, t: LabTables, requests: DataFrame, work_root: str, batch_id: int, test_floor: int,
-    refresh_reports: bool = True,
 ) -> None:
     """Place one batch of requests against the stored tables plus everything earlier batches added.
 
     Rejected requests are quarantined with a reason; new patients and
     contacts, orders, charges, samples and pending tests are appended as batch
     ``batch_id``; all new rows are validated before anything is appended, and a
-    violation raises an error; finally, unless ``refresh_reports`` is off, the
-    reports the new rows touch are rebuilt.
+    violation raises an error.  The batch is finished once its requests are
+    stored; :func:`refresh_placed_reports` then brings the reports up to it.
     """
     seen = lake.read_batches(spark, _dir(work_root, "requests"), TABLE_SCHEMAS["intake"], before=batch_id)
     fresh = intake.distinct_requests(requests).join(seen.select("request_id"), "request_id", "left_anti")
@@ -189,8 +189,6 @@ def place_request_batch(
     for name, rows in created.items():
         lake.append_batch(rows, _dir(work_root, name), batch_id)
     lake.append_batch(fresh.select(*TABLE_SCHEMAS["intake"].fieldNames()), _dir(work_root, "requests"), batch_id)
-    if refresh_reports:
-        refresh_after_batch(spark, t, work_root, batch_id)
 
 
 def current_view(spark: SparkSession, t: LabTables, work_root: str, upto: int | None = None) -> SimpleNamespace:
@@ -209,12 +207,35 @@ def current_view(spark: SparkSession, t: LabTables, work_root: str, upto: int |
     )
 
 
-def refresh_after_batch(spark: SparkSession, t: LabTables, work_root: str, batch_id: int) -> None:
-    """Rebuild the reports that read orders, samples, tests or patients, once for the batch."""
-    view = current_view(spark, t, work_root, upto=batch_id + 1)
-    tests = current_tests(view.customer_tests)
-    for name in refresh.reports_touched({"lab_orders", "samples", "customer_tests", "patients"}):
-        lake.write_version(refresh.build_report(name, view, tests), _dir(work_root, f"reports/{name}"), refresh.REPORT_KEYS[name])
+def refresh_placed_reports(spark: SparkSession, t: LabTables, work_root: str) -> list[str]:
+    """Rebuild each report that doesn't cover the last finished batch yet; returns their names.
+
+    Every stored report carries the number of the batch that it covers.  So a
+    run that stops between or during reports is made good by the next one, which
+    leaves those already current alone.
+    """
+    finished = lake.committed_batches(spark, _dir(work_root, "requests"))
+    if not finished:
+        return []
+    last = max(finished)
+    folder = lambda name: _dir(work_root, f"reports/{name}")
+    touched = refresh.reports_touched({"lab_orders", "samples", "customer_tests", "patients"})
+    stale = [name for name in touched if max(lake.committed_batches(spark, folder(name)), default=-1) < last]
+    if stale:
+        view = current_view(spark, t, work_root, upto=last + 1)
+        tests = reliable_checkpoint(current_tests(view.customer_tests))
+        for name in stale:
+            report, keys = refresh.build_report(name, view, tests), refresh.REPORT_KEYS[name]
+            if keys:
+                report = report.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            lake.append_batch(report, folder(name), last)
+    return stale
+
+
+def placed_report(spark: SparkSession, work_root: str, name: str) -> DataFrame | None:
+    """The newest stored version of a report over the placed orders, or ``None``."""
+    versions = lake.committed_batches(spark, _dir(work_root, f"reports/{name}"))
+    return spark.read.parquet(versions[max(versions)]) if versions else None
 
 
 def place_orders_to(spark: SparkSession, root: str, work_root: str) -> DataFrame:
@@ -222,7 +243,8 @@ def place_orders_to(spark: SparkSession, root: str, work_root: str) -> DataFrame
 
     New requests are stored first, as the next batch, and placed from there.  A
     batch that was interrupted is finished before a new one starts, so a rerun
-    adds nothing twice and a later intake is never lost.
+    adds nothing twice and a later intake is never lost.  Then all reports that
+    lag behind are rebuilt, also those that an earlier run left stale.
     """
     t = LabTables(spark, root)
     inbox, schema = _dir(work_root, "inbox"), TABLE_SCHEMAS["intake"]
@@ -236,6 +258,7 @@ def place_orders_to(spark: SparkSession, root: str, work_root: str) -> DataFrame
     for batch_id, path in sorted(lake.committed_batches(spark, inbox).items()):
         if batch_id not in finished:
             place_request_batch(spark, t, spark.read.schema(schema).parquet(path), work_root, batch_id, test_floor)
+    refresh_placed_reports(spark, t, work_root)
     return lake.read_batches(spark, _dir(work_root, "placed"), PLACED_SCHEMA)
 
 
@@ -256,7 +279,9 @@ def stream_place_orders(
     stream = stream_table(spark, source_dir, "intake", file_glob, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        place_request_batch(spark, t, batch, work_root, batch_id, test_floor, refresh_reports=refresh_each_batch)
+        place_request_batch(spark, t, batch, work_root, batch_id, test_floor)
+        if refresh_each_batch:
+            refresh_placed_reports(spark, t, work_root)
 
     run_available(stream.writeStream.foreachBatch(persisted_batch(process)), _dir(work_root, "_checkpoints/place_orders"))
     return lake.read_batches(spark, _dir(work_root, "placed"), PLACED_SCHEMA)

@@ -88,15 +88,15 @@ def stream_qc_summary(
 
 def stream_westgard(
     spark: SparkSession, source_dir: str, catalogue_root: str, work_root: str,
-    file_glob: str | None = None, max_files_per_trigger: int | None = None, compact_every: int = 8,
+    file_glob: str | None = None, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Westgard evaluation kept current as runs arrive; returns the latest evaluation.
 
     Each micro-batch appends its new runs (ids not seen before) and
     re-evaluates the series it touched over their stored history.  Only rows
     that are new or whose evaluation changed are written -- a late run and the
-    run after it, whose delta and 2-2s values change -- to a keyed log on
-    (series, run), so a batch's writes follow the batch, not the history.
+    run after it, whose delta and 2-2s values change -- so a batch's writes follow
+    the batch, not the history.
     """
     t = LabTables(spark, catalogue_root)
     runs_dir = f"{work_root.rstrip('/')}/runs"
@@ -117,12 +117,9 @@ def stream_westgard(
         touched = fresh.select("qc_analyte_id").distinct()
         history = stored.join(touched, "qc_analyte_id", "left_semi")
         evaluated = westgard_runs(t.qc_analytes, history, t.analytes).select(*WESTGARD_COLUMNS)
-        previous = lake.read_keyed(spark, target, schema, key, upto=batch_id - 1, keys=evaluated.select(*key))
-        changed = evaluated.exceptAll(previous)
-        lake.append_keyed(changed, target, batch_id, key)
-        if (batch_id + 1) % compact_every == 0:
-            lake.compact_keyed(spark, target, schema, key, batch_id)
+        previous = lake.read_changes(spark, target, schema, key, before=batch_id, keys=evaluated)
+        lake.append_changes(evaluated.exceptAll(previous), target, batch_id)
 
     writer = stream.writeStream.foreachBatch(persisted_batch(evaluate))
     run_available(writer, f"{work_root.rstrip('/')}/_checkpoints/westgard")
-    return lake.read_keyed(spark, target, schema, key)
+    return lake.read_changes(spark, target, schema, key)

@@ -17,7 +17,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from labspark.operators.current import current_tests
-from labspark.plans import billing, qc, results
+from labspark.plans import billing, qc, refresh, results
+from labspark.sources import lake
 from labspark.sources.tables import LabTables
 from labspark.streaming import orders as stream_orders
 from labspark.streaming import qc as stream_qc
@@ -73,8 +74,7 @@ def test_stream_qc_report_equals_batch(spark, root):
     )
     t = LabTables(spark, root)
     want = qc.qc_report(t.qc_analytes, t.qc_values, t.analytes, t.analyzers).filter(F.col("qc_date").isNotNull())
-    known = t.qc_values.join(t.qc_analytes.select("qc_analyte_id"), "qc_analyte_id").select("qc_value_id").distinct()
-    assert got.count() == got.select("qc_value_id").distinct().count() == known.count()
+    assert got.count() == got.select("qc_value_id").distinct().count() == t.qc_values.select("qc_value_id").distinct().count()
     _same(got.drop("qc_value_id"), want.drop("unique_id"), [])
 
 
@@ -89,7 +89,7 @@ def test_stream_qc_summary_equals_batch(spark, root):
 
 def test_stream_westgard_equals_batch(spark, root):
     got = _drain_twice(
-        lambda source, work: stream_qc.stream_westgard(spark, source, root, work, max_files_per_trigger=1, compact_every=3),
+        lambda source, work: stream_qc.stream_westgard(spark, source, root, work, max_files_per_trigger=1),
         root, "qc_values", "qc_value_id",
     )
     t = LabTables(spark, root)
@@ -99,7 +99,7 @@ def test_stream_westgard_equals_batch(spark, root):
 
 def test_stream_charge_totals_equals_batch(spark, root):
     got = _drain_twice(
-        lambda source, work: stream_orders.stream_charge_totals(spark, source, root, work, max_files_per_trigger=1, compact_every=2),
+        lambda source, work: stream_orders.stream_charge_totals(spark, source, root, work, max_files_per_trigger=1),
         root, "lab_orders", "order_id",
     )
     t = LabTables(spark, root)
@@ -107,9 +107,8 @@ def test_stream_charge_totals_equals_batch(spark, root):
 
 
 def test_stream_test_upsert_equals_batch(spark, root):
-    # compaction after every second batch, so reads combine a base and later batches
     got = _drain_twice(
-        lambda source, work: stream_results.stream_test_upsert(spark, source, work, max_files_per_trigger=1, compact_every=2),
+        lambda source, work: stream_results.stream_test_upsert(spark, source, work, max_files_per_trigger=1),
         root, "customer_tests", "test_id",
     )
     _same(got, current_tests(LabTables(spark, root).customer_tests), [])
@@ -127,22 +126,29 @@ def test_stream_customer_report_equals_batch(spark, root):
     _same(got, want.select(*got.columns), [])
 
 
-def test_stream_order_fanout_counts(spark, small_root):
-    root = small_root
-    got = _drain_twice(
-        lambda source, work: stream_orders.stream_order_fanout(spark, source, root, work, max_files_per_trigger=1),
-        root, "lab_orders", "order_id",
-    )
+def test_stream_order_fanout(spark, root):
+    folders = []
+
+    def run(source, work):
+        folders.append(work)
+        return stream_orders.stream_order_fanout(spark, source, root, work, max_files_per_trigger=1)
+
+    got = _drain_twice(run, root, "lab_orders", "order_id")
     t = LabTables(spark, root)
-    orders = t.lab_orders.dropDuplicates(["order_id"])
-    assert got.count() == orders.count()
-    charged = orders.filter(F.col("customer_id").isNotNull() & F.col("panel_id").isNotNull()).count()
-    assert got.agg(F.sum("n_charges")).first()[0] == charged
     sizes = {r["panel_id"]: r["n"] for r in t.analytes.groupBy("panel_id").agg(F.count("*").alias("n")).collect()}
-    panel = {r["order_id"]: r["panel_id"] for r in orders.collect()}
-    for r in got.collect():
-        assert r["n_pending_tests"] == sizes.get(panel[r["order_id"]], 0)
-        assert r["n_samples"] in (0, 1)
+    sampled = {r.order_id for r in t.samples.collect()}
+    want = {
+        r.order_id: (
+            int(None not in (r.customer_id, r.panel_id)), int(r.customer_id is not None and r.order_id not in sampled), sizes.get(r.panel_id, 0)
+        )
+        for r in t.lab_orders.collect()
+    }
+    assert got.count() == len(want)
+    assert {r.order_id: tuple(r)[1:] for r in got.collect()} == want
+    items = spark.read.parquet(*lake.committed_batches(spark, f"{folders[0]}/itemized_charges").values())
+    _same(items, billing.itemized_rows(t.lab_orders, t.panels, t.patients), [])
+    waiting = spark.read.parquet(*lake.committed_batches(spark, f"{folders[0]}/collection_worklist").values())
+    assert {r.order_id for r in waiting.collect()} == {r.order_id for r in t.lab_orders.where("customer_id is null").collect()} - sampled
 
 
 def test_stream_place_orders_one_batch_equals_batch_job(spark, small_root):
@@ -181,8 +187,29 @@ def test_place_orders_commit_is_idempotent(spark, small_root):
     first = stream_orders.place_orders_to(spark, small_root, work).collect()
     again = stream_orders.place_orders_to(spark, small_root, work).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
-    from labspark.sources import lake
-
-    assert lake.read_latest(spark, os.path.join(work, "reports", "customer_report")) is not None
+    assert stream_orders.placed_report(spark, work, "customer_report") is not None
     rejected = lake.read_batches(spark, os.path.join(work, "rejected_requests"), "request_id long, reject_reason string")
     assert rejected.filter(F.col("reject_reason").isNull()).isEmpty()
+
+
+def test_a_stopped_refresh_is_made_good(spark, small_root, monkeypatch):
+    work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
+    build, built = refresh.build_report, []
+
+    def stops(name, *args):
+        built.append(name)
+        if len(built) == 3:
+            raise RuntimeError("stopped")
+        return build(name, *args)
+
+    monkeypatch.setattr(refresh, "build_report", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        stream_orders.place_orders_to(spark, small_root, work)
+    stream_orders.place_orders_to(spark, small_root, work)
+    assert built.count(built[0]) == built.count(built[1]) == 1 and built.count(built[2]) == 2
+    t = LabTables(spark, small_root)
+    view = stream_orders.current_view(spark, t, work)
+    charges = stream_orders.placed_report(spark, work, "itemized_charges")
+    _same(charges, billing.itemized_charges(view.lab_orders, t.panels, view.patients), [])
+    assert stream_orders.placed_report(spark, work, "missing_tests").count()
+    assert stream_orders.refresh_placed_reports(spark, t, work) == []
