@@ -14,7 +14,10 @@
    metric, members can link only where their distances to the centres bridge the
    gap.  The texts of such groups go through the prefix join once more, singly.
 
-Every link is verified on the full shingle sets, and none is missed.
+Before full shingle sets are sent anywhere, each pair is judged by two bitmaps of
+hashed shingles.  A bit that only one text has stands for a shingle that the other
+lacks, so the bitmaps bound the overlap from above; pairs that cannot link leave.
+Every remaining link is verified on the full shingle sets, and none is missed.
 """
 
 from __future__ import annotations
@@ -61,9 +64,20 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return hashes[new], np.concatenate([[0], np.cumsum(new)])[first]
 
 
+def _bitmaps(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each text, the leading bits of its hashes as positions in a bitmap of four to eight bits a shingle."""
+    n = np.diff(first)
+    power = np.maximum(np.ceil(np.log2(np.maximum(4 * n, 1))), 6).astype(np.uint64)
+    size = np.left_shift(np.uint64(1), power).astype(np.int64)
+    start = np.concatenate([[0], np.cumsum(size)])
+    flags = np.zeros(start[-1], np.uint8)
+    flags[np.repeat(start[:-1], n) + (hashes >> np.repeat(np.uint64(64) - power, n)).astype(np.int64)] = 1
+    return tokens.strings(np.packbits(flags), start // 8, pa.binary())
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row a text with its set's size, signature and minima; last, the partition's shingle counts."""
-    names = ["doc_id", "n", "signature", "minima", "sketch"]
+    names = ["doc_id", "n", "signature", "minima", "bits", "sketch"]
     sketch = np.zeros(1 << _SKETCH_BITS, np.int32)
     for batch in batches:
         for row, end, data, offsets in tokens.slices(batch["text"]):
@@ -79,10 +93,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 minima[n > 0, k] = reduce(np.minimum, tokens.mix(hashes ^ seed))
             lists = lambda x: pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(row, end - row), pa.array(n), lists(signature), lists(minima), pa.nulls(len(n), pa.binary())], names
+                [batch["doc_id"].slice(row, end - row), pa.array(n), lists(signature), lists(minima), _bitmaps(hashes, first), pa.nulls(len(n), pa.binary())], names
             )
     yield pa.RecordBatch.from_arrays(
-        [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(pa.int64())), pa.nulls(1, pa.list_(pa.int64())), pa.array([sketch.tobytes()])], names
+        [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(pa.int64())), pa.nulls(1, pa.list_(pa.int64())), pa.nulls(1, pa.binary()), pa.array([sketch.tobytes()])], names
     )
 
 
@@ -240,6 +254,33 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(shared, pa.int64()), pa.array(size, pa.int64())], ["a", "b", "shared", "sizes"])
 
 
+def least_distance(n: int, bits: np.ndarray, other_n: int, other_bits: np.ndarray) -> float:
+    """A distance that two texts have at least, from their sizes and bitmaps."""
+    while len(bits) != len(other_bits):  # neighbouring bits of the longer one become one
+        if len(bits) < len(other_bits):
+            n, bits, other_n, other_bits = other_n, other_bits, n, bits
+        bits = np.packbits(np.unpackbits(bits).reshape(-1, 2).max(axis=1))
+    both = int(np.bitwise_count(bits & other_bits).sum())
+    shared = min(n - int(np.bitwise_count(bits).sum()) + both, other_n - int(np.bitwise_count(other_bits).sum()) + both)
+    return 1 - shared / (n + other_n - shared)
+
+
+def _within_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bits = [[np.frombuffer(x.as_buffer(), np.uint8) for x in batch[c]] for c in ("a_bits", "b_bits")]
+        sizes = [batch[c].to_pylist() for c in ("a_n", "b_n")]
+        least = np.array([least_distance(*pair) for pair in zip(sizes[0], bits[0], sizes[1], bits[1])])
+        kept = pa.array(least <= batch["limit"].to_numpy() + 1e-9)
+        yield pa.RecordBatch.from_arrays([batch["a"].filter(kept), batch["b"].filter(kept)], ["a", "b"])
+
+
+def possible_pairs(described: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose distance may be within their ``limit``, judged by bitmaps."""
+    side = lambda name: described.select(F.col("doc_id").alias(name), F.col("n").alias(f"{name}_n"), F.col("bits").alias(f"{name}_bits"))
+    joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "limit", "a_n", "b_n", "a_bits", "b_bits")
+    return joined.where("a_n > 0 and b_n > 0").mapInArrow(_within_reach, "a long, b long").distinct()
+
+
 def compare(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each pair (a, b) of ``texts`` with linked (at least 75 percent) and its distance (1 - overlap)."""
     fetch = lambda wanted: texts.join(wanted, "doc_id", "left").mapInArrow(_sets, "a long, b long, shingles binary")
@@ -263,7 +304,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    described = texts.mapInArrow(_describe, "doc_id long, n long, signature array<long>, minima array<long>, sketch binary").checkpoint()
+    described = texts.mapInArrow(_describe, "doc_id long, n long, signature array<long>, minima array<long>, bits binary, sketch binary").checkpoint()
     extra = _rarity(described)
     described = described.where("sketch is null").drop("sketch")
     full = described.where("n > 0")
@@ -278,6 +319,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         minima.join(centres, ["k", "minimum"]).where("text_id > centre")
         .groupBy(F.col("text_id").alias("a"), F.col("centre").alias("b")).count().where("count > 1").select("a", "b")
     )
+    link_limit = F.lit(1 - PERCENT / 100)
+    near = finished(possible_pairs(described, near.withColumn("limit", link_limit)))
     stars = finished(compare(texts, near).where("linked"))
     # a centre keeps its members only if it is not a member itself
     members = stars.join(stars.select(F.col("a").alias("b")).distinct(), "b", "left_anti")
@@ -295,14 +338,16 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("level").alias("level")).where("shared >= level").select("a", "b")
     )
     candidates = finished(candidates.join(stars.select("a", "b"), ["a", "b"], "left_anti").join(stars.select(F.col("a").alias("b"), F.col("b").alias("a")), ["a", "b"], "left_anti"))
-    between = finished(compare(texts, candidates))
+    # members of two groups can link only if their distances to the centres bridge the gap
+    spread = grouped.groupBy("centre").agg(F.max("distance").alias("spread"))
+    side = lambda name: spread.select(F.col("centre").alias(name), F.col("spread").alias(f"{name}_spread"))
+    limited = candidates.join(side("a"), "a").join(side("b"), "b").select("a", "b", (link_limit + F.col("a_spread") + F.col("b_spread")).alias("limit"))
+    between = finished(compare(texts, finished(possible_pairs(described, limited))))
     links = stars.select("a", "b").unionByName(between.where("linked").select("a", "b"))
 
-    # members of two groups can link only if their distances to the centres bridge the gap; such
-    # groups take part in a second prefix join, text by text, without pairs that are connected already
+    # groups whose members may link take part in a second prefix join, text by text, without pairs
+    # that are connected already
     known = connected_components(links)
-    spread = grouped.groupBy("centre").agg(F.max("distance").alias("spread"))
-    side = lambda name: spread.select(F.col("centre").alias(name), F.col("spread").alias(f"{name}_spread"))
     apart = between.where("not linked and distance < 1").join(side("a"), "a").join(side("b"), "b")
     apart = apart.where(f"a_spread + b_spread > 0 and a_spread + b_spread >= distance - {1 - PERCENT / 100} - 1e-9")
     open_groups = apart.select(F.explode(F.array("a", "b")).alias("centre")).distinct()
@@ -314,7 +359,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     )
     own = own.join(unsettled.withColumnRenamed("text_id", "centre"), "centre")
     more = own.repartition("shingle").mapInArrow(_pairs, "a long, b long, level long").select("a", "b").distinct()
-    more = finished(more.join(between.select("a", "b"), ["a", "b"], "left_anti"))
+    more = finished(more.join(candidates, ["a", "b"], "left_anti"))
+    more = finished(possible_pairs(described, more.withColumn("limit", link_limit)))
     if more.limit(1).count():
         links = connected_components(links.unionByName(compare(texts, more).where("linked").select("a", "b")))
     else:
