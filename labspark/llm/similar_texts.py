@@ -350,9 +350,12 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     known = connected_components(links)
     apart = between.where("not linked and distance < 1").join(side("a"), "a").join(side("b"), "b")
     apart = apart.where(f"a_spread + b_spread > 0 and a_spread + b_spread >= distance - {1 - PERCENT / 100} - 1e-9")
-    open_groups = apart.select(F.explode(F.array("a", "b")).alias("centre")).distinct()
+    # only members far enough from their centre, towards the other group's farthest member, can link
+    needed = lambda name, other: F.struct(F.col(name).alias("centre"), (F.col("distance") - link_limit - F.col(f"{other}_spread")).alias("needed"))
+    open_groups = apart.select(F.explode(F.array(needed("a", "b"), needed("b", "a"))).alias("g")).groupBy("g.centre").agg(F.min("g.needed").alias("needed"))
     unsettled = finished(
-        grouped.join(open_groups, "centre").join(known, F.col("text_id") == F.col("id"), "left").select("text_id", F.coalesce("component", "text_id").alias("part"))
+        grouped.join(open_groups, "centre").where("distance >= needed - 1e-9")
+        .join(known, F.col("text_id") == F.col("id"), "left").select("text_id", F.coalesce("component", "text_id").alias("part"))
     )
     own = texts.join(unsettled.select(F.col("text_id").alias("doc_id"), F.col("text_id").alias("centre")), "doc_id", "left").mapInArrow(
         _prefixes(extra, _LEVELS[:1]), "shingle long, centre long, level long, n long, reach long"
