@@ -59,6 +59,11 @@ def epoch_seconds(date_col: Column, time_col: Column) -> Column:
     return days * 86400 + time_seconds(time_col).cast("long")
 
 
+def moment(date_col: Column, time_col: Column) -> Column:
+    """A date and a time-of-day text as one timestamp without zone; null when either is null or unreadable."""
+    return F.to_timestamp_ntz(F.concat(F.date_format(date_col, "yyyy-MM-dd"), F.lit(" "), normalize_time(time_col)), F.lit("yyyy-MM-dd HH:mm:ss"))
+
+
 def time_text_of(ts: Column) -> Column:
     """``HH:mm:ss`` text of a timestamp."""
     return F.date_format(ts, "HH:mm:ss")
