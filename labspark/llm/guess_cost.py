@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 
 #: Words that people put into passwords, the commonest first.
 COMMON_WORDS = (
@@ -27,13 +28,27 @@ _NEW_PART = math.log10(2)
 _STEPS = {a + b for row in KEYBOARD_ROWS for r in (row, row[::-1]) for a, b in zip(r, r[1:])}
 
 
+#: Longest word that a part is looked up as.
+_LONGEST = 20
+
+
+def word_costs(words: Iterable[str]) -> dict[str, float]:
+    """Decimal logarithm of the guesses that each word takes, the commonest word first."""
+    costs: dict[str, float] = {}
+    for word in words:
+        costs.setdefault(word, math.log10(len(costs) + 2))
+    return costs
+
+
+COMMON_COSTS = word_costs(COMMON_WORDS)
+
+
 def _parts(value: str, words: dict[str, float]):
     """(start, end, cost) of every cheap part."""
     lower = value.lower()
-    longest = max(map(len, words), default=0)
     for text, extra in ((lower, 0.0), (lower.translate(_LOOKALIKES), 0.5)):
         for i in range(len(text)):
-            for j in range(i + 3, min(len(text), i + longest) + 1):
+            for j in range(i + 3, min(len(text), i + _LONGEST) + 1):
                 if (rank := words.get(text[i:j])) is not None:
                     yield i, j, rank + extra + (0.3 if value[i:j] != lower[i:j] else 0)
     for i in range(len(value)):
@@ -49,11 +64,10 @@ def _parts(value: str, words: dict[str, float]):
             start = i
 
 
-def guess_cost(value: str, words: tuple[str, ...] | list[str] = COMMON_WORDS) -> float:
-    """Decimal logarithm of the guesses that ``value`` takes; 0 for an empty value."""
-    ranks = {w: math.log10(k + 2) for k, w in enumerate(words)}
+def guess_cost(value: str, words: dict[str, float] = COMMON_COSTS) -> float:
+    """Decimal logarithm of the guesses that ``value`` takes, given the cost of each word; 0 for an empty value."""
     ending: dict[int, list[tuple[int, float]]] = {}
-    for start, end, cost in _parts(value, ranks):
+    for start, end, cost in _parts(value, words):
         ending.setdefault(end, []).append((start, cost))
     best, brute = [0.0], [math.inf]  # cheapest cost up to here; the same, ending inside a brute-force span
     for j in range(1, len(value) + 1):

@@ -35,8 +35,30 @@ def default_model_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def whole_words(path: str) -> list[str]:
+    """Lower-case words of four letters or more that are one piece of a vocabulary, the frequent ones first."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    pieces = sorted(((-model.get_score(i), model.id_to_piece(i)) for i in range(model.get_piece_size())))
+    return [piece[1:] for _, piece in pieces if re.fullmatch(f"{_SPACE}[a-z]{{4,}}", piece)]
+
+
+def log_probabilities(scores: np.ndarray) -> np.ndarray:
+    """Scores whose sum can rank splits.
+
+    Models of merges score a piece by its rank (0, -1, -2, ...), the more
+    frequent first.  By Zipf's law a piece of rank r has a probability in
+    proportion to 1 / (r + 1).  Other scores are log probabilities already.
+    """
+    if len(scores) < 2 or (scores != np.round(scores)).any():
+        return scores
+    rank = scores.max() - scores + 1
+    return -np.log(rank) - np.log(np.sum(1 / rank))
+
+
 class PieceModel:
-    """Pieces with their scores; ``path`` is a SentencePiece model file with byte pieces."""
+    """Pieces with their log probabilities; ``path`` is a SentencePiece model file with byte pieces."""
 
     def __init__(self, path: str):
         import sentencepiece
@@ -55,6 +77,8 @@ class PieceModel:
             else:
                 self.pieces.append((i, piece, model.get_score(i)))
                 self.spelled.append(piece.replace(_SPACE, " ").encode())
+        scores = log_probabilities(np.array([score for _, _, score in self.pieces]))
+        self.pieces = [(i, piece, float(score)) for (i, piece, _), score in zip(self.pieces, scores)]
         # pairs of bytes inside pieces or characters: no cut between them
         self.joined = np.zeros((256, 256), bool)
         self.joined[:, 0x80:0xC0] = True

@@ -31,9 +31,10 @@ def canonical_url(url: Column) -> Column:
 
 
 def _lower_names(headers: Column) -> Column:
-    """Header names in lower case; the last of equal names in order of spelling counts."""
-    entries = F.array_sort(F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>"))))
-    lower = F.transform(entries, lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
+    """Headers with a value, names in lower case; of names that are then equal the greatest value counts."""
+    entries = F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>")))
+    valued = F.filter(entries, lambda e: e["value"].isNotNull())
+    lower = F.array_distinct(F.array_sort(F.transform(valued, lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))))
     return F.filter(lower, lambda e: F.size(F.filter(lower, lambda o: (o["key"] == e["key"]) & (o["value"] > e["value"]))) == 0)
 
 

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labspark.llm.guess_cost import guess_cost
+from labspark.llm.guess_cost import COMMON_COSTS, COMMON_WORDS, guess_cost, word_costs
+from labspark.llm.piece_model import default_model_path, whole_words
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -30,7 +31,22 @@ _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int6
 _KINDS = ("assign", "access", "hex", "guess")
 
 
-def secret_spans(text: str | None) -> list[dict]:
+_BRACKETS = {")": "(", "]": "[", "}": "{"}
+
+
+def _without_closing(text: str, start: int, end: int, least: int) -> int:
+    """The end of a value without closing brackets that were opened before it."""
+    while end > least and (opening := _BRACKETS.get(text[end - 1])) and text.count(opening, start, end) < text.count(text[end - 1], start, end):
+        end -= 1
+    return end
+
+
+def dictionary_costs(model_path: str | None = None) -> dict[str, float]:
+    """Guessing costs of password words and of the whole words of a piece vocabulary, the frequent ones first."""
+    return word_costs([*COMMON_WORDS, *whole_words(model_path or default_model_path())])
+
+
+def secret_spans(text: str | None, words: dict[str, float] = COMMON_COSTS) -> list[dict]:
     """Spans (code points, end exclusive) of one text, by start and then kind.
 
     Kinds: assign (a credential word with a value of 6 or more characters),
@@ -45,50 +61,57 @@ def secret_spans(text: str | None) -> list[dict]:
     found += [("access", *m.span(), m.start()) for m in _ACCESS.finditer(text)]
     found += [("hex", *m.span(), m.start()) for m in _HEX.finditer(text)]
     for kind, start, end, value in found[:]:
-        if kind == "assign" and (whole := _REST.match(text, end).end()) > end:
+        if kind == "assign" and (whole := _without_closing(text, value, _REST.match(text, end).end(), end)) > end:
             found.append(("guess", start, whole, value))
     taken = sorted((start, end) for _, start, end, _ in found)
     at = reach = 0
-    spans = [(kind, start, end, value, guess_cost(text[value:end])) for kind, start, end, value in found]
+    spans = [(kind, start, end, value, guess_cost(text[value:end], words)) for kind, start, end, value in found]
     for m in _CONTEXT.finditer(text):
         while at < len(taken) and taken[at][0] <= m.start(1):
             reach = max(reach, taken[at][1])
             at += 1
-        if reach < m.end() and (cost := guess_cost(m[1])) >= MIN_GUESSES_LOG10:
-            spans.append(("guess", *m.span(), m.start(1), cost))
+        end = _without_closing(text, m.start(1), m.end(), m.start(1))
+        if reach < end and (cost := guess_cost(text[m.start(1) : end], words)) >= MIN_GUESSES_LOG10:
+            spans.append(("guess", m.start(), end, m.start(1), cost))
     spans.sort(key=lambda s: (s[1], _KINDS.index(s[0])))
     return [dict(zip(("kind", "start", "end", "value_start", "guesses_log10"), s)) for s in spans]
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans = [secret_spans(t.as_py()) for t in batch["text"]]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spans, pa.list_(_SPAN))], [*batch.schema.names, "secrets"])
+def _scan(words: dict[str, float]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [secret_spans(t.as_py(), words) for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spans, pa.list_(_SPAN))], [*batch.schema.names, "secrets"])
+
+    return run
+
 
+def _redact(words: dict[str, float]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for text in batch["text"].to_pylist():
+                parts, at = [], 0
+                for span in secret_spans(text, words):
+                    if span["end"] > at:
+                        parts += [text[at : max(span["value_start"], at)], "[secret]" if span["value_start"] >= at else ""]
+                        at = span["end"]
+                texts.append(text if not parts else "".join([*parts, text[at:]]))
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch["text"].type))
 
-def _redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = []
-        for text in batch["text"].to_pylist():
-            parts, at = [], 0
-            for span in secret_spans(text):
-                if span["end"] > at:
-                    parts += [text[at : max(span["value_start"], at)], "[secret]" if span["value_start"] >= at else ""]
-                    at = span["end"]
-            texts.append(text if not parts else "".join([*parts, text[at:]]))
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch["text"].type))
+    return run
 
 
 def find_secrets(documents: DataFrame) -> DataFrame:
     """(doc_id, secrets) for every row; secrets are the spans of ``secret_spans``, none for a null text."""
     kind = "array<struct<kind: string, start: long, end: long, value_start: long, guesses_log10: double>>"
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(_scan, f"doc_id long, text string, secrets {kind}").drop("text")
+    return rows.mapInArrow(_scan(dictionary_costs()), f"doc_id long, text string, secrets {kind}").drop("text")
 
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
     """The same rows and columns, with each secret value in ``text`` replaced by ``[secret]``."""
-    return documents.mapInArrow(_redact, documents.schema)
+    return documents.mapInArrow(_redact(dictionary_costs()), documents.schema)
 
 
 def _joined(spans: Column) -> Column:
