@@ -8,9 +8,9 @@ each different chunk and weighted by how often it occurs.  A phrase that lies
 wholly in the words shared with the chunk before is left to that chunk.
 
 Most phrases are rare, and a phrase can only be frequent if its parts are.  So
-single words and then pairs are counted by hash first.  Their frequent hashes
-fill a filter of fixed size, which may let rare phrases pass but drops no
-frequent one; the phrases that pass are counted by their text.
+single words, then pairs, then runs of three are counted by hash first.  The
+frequent hashes of each step fill a filter of fixed size, which may let rare phrases
+pass to the next but drops no frequent one; what passes all is counted by its text.
 """
 
 from __future__ import annotations
@@ -140,7 +140,7 @@ def _possible(phrases: _Phrases, size: int, bits: np.ndarray, part: int) -> tupl
 
 
 def _count_hashes(size: int, shared_bits):
-    """Keys of the phrases of ``size`` words whose single words are frequent, with their weighted counts."""
+    """Keys of the phrases of ``size`` words whose parts one word shorter may be frequent, with weighted counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if shared_bits is None else np.frombuffer(shared_bits.value, np.uint64)
@@ -159,16 +159,17 @@ def _count_hashes(size: int, shared_bits):
     return run
 
 
-def _count_texts(word_bits, pair_bits):
+def _count_texts(filters):
     """Words and phrases that may be frequent, by their text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        single, double = (np.frombuffer(b.value, np.uint64) for b in (word_bits, pair_bits))
+        bits = [np.frombuffer(f.value, np.uint64) for f in filters]
         for batch in batches:
             for row, end, data, offsets in tokens.slices(batch["chunk"], _SLICE_BYTES):
                 phrases = _Phrases(batch, row, end, data, offsets)
                 for size in range(1, LONGEST + 1):
-                    starts, keys = _possible(phrases, size, single if size == 1 else double, min(size, 2))
+                    part = min(size, len(bits))
+                    starts, keys = _possible(phrases, size, bits[part - 1], part)
                     member, _, counts = _grouped(keys, phrases.weight[phrases.chunk[starts]])
                     starts = starts[member]
                     from_byte, to_byte = phrases.words.starts[starts], phrases.words.ends[starts + size - 1]
@@ -211,10 +212,12 @@ def phrase_counts(documents: DataFrame, least: int = 30) -> tuple[DataFrame, Dat
     )
     chunks = table.read().withColumn("lang_key", F.xxhash64("lang"))
     totals = finished(chunks.groupBy("lang").agg(F.sum(F.col("weight") * F.col("n_words")).alias("n")))
-    words = _frequent_filter(chunks.mapInArrow(_count_hashes(1, None), "key long, n long"), least)
-    release_shuffles(spark)
-    pairs = _frequent_filter(chunks.mapInArrow(_count_hashes(2, words), "key long, n long"), least)
-    counted = chunks.mapInArrow(_count_texts(words, pairs), "lang string, phrase string, size int, a long")
+    filters = []
+    for size in range(1, LONGEST):
+        release_shuffles(spark)
+        shorter = filters[-1] if filters else None
+        filters.append(_frequent_filter(chunks.mapInArrow(_count_hashes(size, shorter), "key long, n long"), least))
+    counted = chunks.mapInArrow(_count_texts(filters), "lang string, phrase string, size int, a long")
     counts = finished(counted.groupBy("lang", "phrase", "size").agg(F.sum("a").alias("a")).where(F.col("a") >= least))
     table.remove()
     return counts, totals
