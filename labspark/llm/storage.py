@@ -49,3 +49,19 @@ class WrittenTable:
     def remove(self) -> None:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+class TextsByDocument(WrittenTable):
+    """Texts stored in buckets of doc_id, so that joins on doc_id shuffle only the other side."""
+
+    def __init__(self, df: DataFrame):
+        self.spark = df.sparkSession
+        ensure_checkpoint_dir(self.spark)
+        self.name = f"texts_{uuid.uuid4().hex}"
+        self.path = f"{self.spark.sparkContext.getCheckpointDir()}/{self.name}"
+        buckets = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+        placed = df.repartition(buckets, "doc_id").write.bucketBy(buckets, "doc_id")
+        placed.option("compression", "zstd").option("path", self.path).saveAsTable(self.name)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)

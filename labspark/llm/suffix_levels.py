@@ -1,15 +1,19 @@
 """Removal of long byte strings that occur more than once, with suffix arrays in levels.
 
 The index is a family of sorted suffix arrays.  Each new batch of documents gets
-its own array, which is merged in order with every level to find long matches;
-then levels of equal size merge, so a suffix is rewritten only a logarithmic
-number of times.
+its own array.  Arrays of equal size merge, so a suffix is rewritten only a
+logarithmic number of times; larger levels are scanned together with the new one.
+Both read two arrays as one sorted sequence and find long matches as neighbours.
 
 A match of 400 bytes always holds a sampled position with 201 matching bytes
 after it (the smallest hash among 200 neighbours), so only the suffixes at those
 positions are kept, about one in a hundred.  They are sorted by their first eight
-bytes and a fingerprint of the first 201.  An exact check of all 400-byte strings
-around the matches then decides what is removed.
+bytes and a fingerprint of the first 201, so neighbours that agree in both have a
+common start of at least 201 bytes.
+
+An exact check of all 400-byte strings around the matches then decides what is
+removed.  It looks for long runs of strings first, splits those that are not found
+again as a whole, and counts single strings only where short runs still differ.
 """
 
 from __future__ import annotations
@@ -18,17 +22,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labspark.llm import tokens
 from labspark.llm.repeated_passages import listed
-from labspark.llm.shared_keys import keys_by_document
-from labspark.llm.storage import finished
+from labspark.llm.storage import TextsByDocument, WrittenTable, finished, release_shuffles
 
 _KEYS = "doc_id long, key long, n long"
-#: Turns a run's key into the mark that its strings are to be counted singly as well.
-_SINGLY = 0x5A5A5A5A5A5A5A5A
+_ARRAY = "head long, key long, n long"
+#: Turns the key of a run into the mark that the run is to be split.
+_SPLIT = 0x5A5A5A5A5A5A5A5A
 
 
 def _counted(ids: pa.Array, text: np.ndarray, key: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
@@ -41,151 +46,193 @@ def _counted(ids: pa.Array, text: np.ndarray, key: np.ndarray, **more: np.ndarra
     return pa.RecordBatch.from_pydict(columns)
 
 
+def _grams(size: int) -> tuple[int, int, int]:
+    """Lengths of the hashed parts by which strings form runs: long runs, short runs, single strings."""
+    return size // 2 + 1, size - size // 25, size
+
+
 class Windows:
-    """All strings of ``size`` bytes in a slice of texts, and their runs around one sampled position."""
+    """All strings of ``size`` bytes in a slice of texts."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, size: int):
-        self.sums = tokens.prefix_sums(tokens._VALUES[data])
-        self.size = size
+        self.sums, self.size = tokens.prefix_sums(tokens._VALUES[data]), size
         per_text = np.maximum(np.diff(offsets) - size + 1, 0)
         self.starts = tokens.ranges(offsets[:-1], per_text)
         self.text = np.repeat(np.arange(len(per_text)), per_text)
-        self.gram = size // 2 + 1
-        at = np.arange(max(len(data) - self.gram + 1, 0))
-        self.prints = tokens.span_hash(self.sums, at, at + self.gram)
-        self.width = size - self.gram + 1
-        self.lowest = tokens.window_minima(self.prints, self.width) if len(self.starts) else self.prints
-        anchor = self.lowest[self.starts] if len(self.starts) else np.zeros(0, np.uint64)
-        new = np.ones(len(anchor), bool)
-        new[1:] = (anchor[1:] != anchor[:-1]) | (self.text[1:] != self.text[:-1])
-        self.run = np.cumsum(new) - 1
-        first = np.flatnonzero(new)
-        self.run_anchor, self.run_text = anchor[first], self.text[first]
-        last = np.append(first[1:], len(anchor)) - 1
-        self.run_hash = tokens.span_hash(self.sums, self.starts[first], self.starts[last] + size) if len(first) else anchor
 
-    def hashes(self, chosen: np.ndarray) -> np.ndarray:
-        starts = self.starts[chosen]
-        return tokens.span_hash(self.sums, starts, starts + self.size)
+    def prints(self, gram: int) -> np.ndarray:
+        at = np.arange(max(len(self.sums) - gram, 0))
+        return tokens.span_hash(self.sums, at, at + gram)
+
+    def runs(self, chosen: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(lengths, texts, anchors, hashes) of runs of neighbouring ``chosen`` strings.
+
+        The strings of a run share their anchor, the smallest hash of their parts
+        of ``gram`` bytes.  Equal strings have equal anchors wherever they stand.
+        """
+        starts, text = self.starts[chosen], self.text[chosen]
+        if gram == self.size or not len(starts):
+            hashes = tokens.span_hash(self.sums, starts, starts + self.size)
+            return np.ones(len(starts), np.int64), text, hashes, hashes
+        anchor = tokens.window_minima(self.prints(gram), self.size - gram + 1)[starts]
+        new = np.ones(len(starts), bool)
+        new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (starts[1:] != starts[:-1] + 1)
+        first = np.flatnonzero(new)
+        lengths = np.diff(np.append(first, len(starts)))
+        hashes = tokens.span_hash(self.sums, starts[first], starts[first + lengths - 1] + self.size)
+        return lengths, text[first], anchor[first], hashes
 
-    def sampled(self) -> np.ndarray:
-        """Positions that are the lowest of some window of their own text."""
+    def sampled(self, gram: int) -> tuple[np.ndarray, np.ndarray]:
+        """(positions, hashes) of the parts that are the smallest of some string of their own text."""
+        prints, width = self.prints(gram), self.size - gram + 1
         if not len(self.starts):
-            return self.starts
-        inside = np.zeros(len(self.lowest), np.uint64)
-        inside[self.starts] = self.lowest[self.starts]
-        edge = np.zeros(self.width - 1, np.uint64)
-        highest = ~tokens.window_minima(~np.concatenate([edge, inside, edge]), self.width)
-        return np.flatnonzero(highest[: len(self.prints)] == self.prints)
+            return self.starts, prints[:0]
+        inside = np.zeros(len(prints) - width + 1, np.uint64)
+        inside[self.starts] = tokens.window_minima(prints, width)[self.starts]
+        edge = np.zeros(width - 1, np.uint64)
+        highest = ~tokens.window_minima(~np.concatenate([edge, inside, edge]), width)
+        at = np.flatnonzero(highest[: len(prints)] == prints)
+        return at, prints[at]
 
 
 def _suffixes(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in tokens.slices(batch["text"]):
-                found = Windows(data, offsets, size)
-                at = found.sampled()
+                at, prints = Windows(data, offsets, size).sampled(_grams(size)[0])
                 heads = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, 8)[at]).view(">u8").ravel() if len(at) else at
                 text = np.searchsorted(offsets, at, "right") - 1
-                yield _counted(batch["doc_id"].slice(row, end - row), text, found.prints[at], head=(heads.astype(np.uint64) ^ np.uint64(1 << 63)).view(np.int64))
+                yield _counted(batch["doc_id"].slice(row, end - row), text, prints, head=(heads.astype(np.uint64) ^ np.uint64(1 << 63)).view(np.int64))
 
     return run
 
 
+def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted suffixes, neighbours with a long common start made one row that counts both."""
+    names = ["head", "key", "n"]
+    held = [np.zeros(0, np.int64)] * 3
+    for batch in batches:
+        head, key, n = (np.concatenate([old, batch[c].to_numpy()]) for old, c in zip(held, names))
+        if not len(head):
+            continue
+        first = np.flatnonzero(np.concatenate([[True], (head[1:] != head[:-1]) | (key[1:] != key[:-1])]))
+        rows = [head[first], key[first], np.add.reduceat(n, first)]
+        held = [column[-1:] for column in rows]
+        yield pa.RecordBatch.from_arrays([pa.array(column[:-1]) for column in rows], names)
+    yield pa.RecordBatch.from_arrays([pa.array(column) for column in held], names)
+
+
 class SuffixLevels:
-    """Suffix arrays of all batches so far; ``matches`` has the keys of suffixes that occur more than once."""
+    """Suffix arrays of all batches so far.
+
+    An array has one row a suffix and its number of occurrences, so a suffix of
+    very many documents is no larger than others.  ``matches`` are the keys of
+    suffixes that occur more than once.
+    """
 
     def __init__(self, size: int = 400):
-        self.size, self.levels, self.matches = size, [], None  # levels: (batches in it, array)
+        self.size, self.levels, self.places, self.matches = size, [], [], None  # levels: (batches in it, array)
 
-    def _sorted(self, suffixes: DataFrame) -> DataFrame:
-        return finished(suffixes.repartitionByRange("head", "key").sortWithinPartitions("head", "key"))
+    def _scan(self, one: WrittenTable, other: WrittenTable) -> DataFrame:
+        """Both arrays in one sorted order, with matching neighbours joined."""
+        both = one.read().unionByName(other.read())
+        return both.repartitionByRange("head", "key").sortWithinPartitions("head", "key").mapInArrow(_join_neighbours, _ARRAY)
 
     def add(self, documents: DataFrame) -> None:
         """Index a batch (doc_id, text) and note its long matches with itself and all levels."""
-        array = self._sorted(documents.mapInArrow(_suffixes(self.size), f"{_KEYS}, head long"))
-        own = array.groupBy("head", "key").agg(F.sum("n").alias("n"))
-        found = own.where("n > 1").select("key")
+        places = WrittenTable(documents.mapInArrow(_suffixes(self.size), f"{_KEYS}, head long"))
+        self.places.append(places)
+        array = WrittenTable(places.read().groupBy("head", "key").agg(F.sum("n").alias("n")).sortWithinPartitions("head", "key"))
+        batches = 1
+        while self.levels and self.levels[-1][0] == batches:
+            _, level = self.levels.pop()
+            merged = WrittenTable(self._scan(level, array))
+            level.remove()
+            array.remove()
+            array, batches = merged, 2 * batches
+        found = array.read()
         for _, level in self.levels:
-            found = found.unionByName(own.join(level.select("head", "key").distinct(), ["head", "key"]).select("key"))
+            found = found.unionByName(self._scan(level, array))
+        found = found.where("n > 1").select("key")
         found = found if self.matches is None else found.unionByName(self.matches)
         self.matches = finished(found.distinct())
-        self.levels.append((1, array))
-        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            (n, newer), (_, older) = self.levels.pop(), self.levels.pop()
-            self.levels.append((2 * n, self._sorted(older.unionByName(newer))))
+        self.levels.append((batches, array))
 
     def by_document(self) -> DataFrame:
         """(doc_id, keys): each document's suffixes that have a long match."""
-        rows = None
-        for _, level in self.levels:
-            rows = level if rows is None else rows.unionByName(level)
+        rows = self.places[0].read()
+        for places in self.places[1:]:
+            rows = rows.unionByName(places.read())
         return rows.join(self.matches, "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
 
+    def remove(self) -> None:
+        """Delete the stored arrays."""
+        for table in [*self.places, *(level for _, level in self.levels)]:
+            table.remove()
 
-def _runs(size: int):
-    """Keys of whole runs of strings at a matched suffix."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(batch["keys"].is_valid())
-            for row, end, data, offsets in tokens.slices(batch["text"]):
-                found, part = Windows(data, offsets, size), batch.slice(row, end - row)
-                matched = listed(part["keys"], found.run_anchor, found.run_text)
-                yield _counted(part["doc_id"], found.run_text[matched], found.run_hash[matched], anchor=found.run_anchor[matched].view(np.int64))
-
-    return run
 
-
-def _strings(size: int):
-    """Keys of the single strings in runs that are marked, or matched but not found again as a whole."""
+def _runs(size: int, depth: int):
+    """Keys of the runs to look for: those at a matched suffix, or parts of the runs marked to be split."""
+    grams = _grams(size)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(batch["keys"].is_valid())
             for row, end, data, offsets in tokens.slices(batch["text"]):
                 found, part = Windows(data, offsets, size), batch.slice(row, end - row)
-                inside = lambda keys: listed(part["keys"], keys, found.run_text)
-                singly = inside(found.run_anchor) & ~inside(found.run_hash) | inside(found.run_hash ^ np.uint64(_SINGLY))
-                chosen = np.flatnonzero(singly[found.run]) if len(found.run) else found.run
-                yield _counted(part["doc_id"], found.text[chosen], found.hashes(chosen))
+                chosen = np.arange(len(found.starts))
+                for gram in grams[:depth]:
+                    lengths, text, _, hashes = found.runs(chosen, gram)
+                    chosen = chosen[np.repeat(listed(part["keys"], hashes ^ np.uint64(_SPLIT), text), lengths)]
+                _, text, anchor, hashes = found.runs(chosen, grams[depth])
+                if not depth:
+                    matched = listed(part["keys"], anchor, text)
+                    text, anchor, hashes = text[matched], anchor[matched], hashes[matched]
+                yield _counted(part["doc_id"], text, hashes, anchor=anchor.view(np.int64))
 
     return run
 
 
-def _repeated_runs(near: DataFrame) -> DataFrame:
-    """(doc_id, keys) of runs that occur again as a whole.
+def _decided(runs: DataFrame) -> DataFrame:
+    """(doc_id, key) of runs that occur again as a whole, and marks for those to be split.
 
-    Other runs may share part of their strings with these.  So where a suffix has
-    both kinds, the first document of a repeated run is marked to count singly.
+    A run found once is split.  It may still share strings with runs that do occur
+    again and have the same anchor, so the first document of each of those splits it too.
     """
-    total = near.groupBy("key").agg(F.sum("n").alias("total"), F.min("doc_id").alias("first_doc"))
-    rows = near.join(total, "key")
-    partly = rows.where("total = 1").select("anchor").distinct()
-    again = rows.where("total > 1")
-    marks = again.where("doc_id = first_doc").join(partly, "anchor", "left_semi")
-    keys = again.select("doc_id", "key").unionByName(marks.select("doc_id", F.col("key").bitwiseXOR(F.lit(_SINGLY)).alias("key")))
-    return keys.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    total = runs.groupBy("key").agg(F.sum("n").alias("total"), F.min("doc_id").alias("first_doc"))
+    rows = runs.join(total, "key")
+    once, again = rows.where("total = 1"), rows.where("total > 1")
+    shared = again.where("doc_id = first_doc").join(once.select("anchor").distinct(), "anchor", "left_semi")
+    split = once.select("doc_id", "key").unionByName(shared.select("doc_id", "key"))
+    return again.select("doc_id", "key").unionByName(split.select("doc_id", F.col("key").bitwiseXOR(F.lit(_SPLIT)).alias("key")))
+
+
+def _repeated(found: Windows, keys: pa.Array) -> np.ndarray:
+    """Starts of the strings in runs that occur again."""
+    chosen, starts = np.arange(len(found.starts)), []
+    for gram in _grams(found.size):
+        lengths, text, _, hashes = found.runs(chosen, gram)
+        starts.append(found.starts[chosen[np.repeat(listed(keys, hashes, text), lengths)]])
+        chosen = chosen[np.repeat(listed(keys, hashes ^ np.uint64(_SPLIT), text), lengths)]
+    return np.concatenate(starts)
 
 
 def _remove(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in tokens.slices(batch["text"]):
-                found, part = Windows(data, offsets, size), batch.slice(row, end - row)
-                again = listed(part["keys"], found.run_hash, found.run_text)
-                again = again[found.run] if len(found.run) else np.zeros(0, bool)
-                open_runs = np.flatnonzero(~again & listed(part["keys"], found.run_anchor, found.run_text)[found.run]) if len(found.run) else found.run
-                again[open_runs] = listed(part["keys"], found.hashes(open_runs), found.text[open_runs])
-                gone = tokens.covered(found.starts[again], size, len(data))
-                kept = np.concatenate([[0], np.cumsum(~gone)])[offsets]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part["doc_id"], pa.array(np.diff(offsets)), pa.array(np.diff(offsets) - np.diff(kept)),
-                        tokens.span_lists(*tokens.runs(gone, offsets), offsets), tokens.strings(data[~gone], kept, pa.binary()),
-                    ],
-                    ["doc_id", "n_bytes", "n_removed", "removed", "kept"],
-                )
+            has_keys = batch["keys"].is_valid()
+            for part_of_batch, search in ((batch.filter(has_keys), True), (batch.filter(pc.invert(has_keys)), False)):
+                for row, end, data, offsets in tokens.slices(part_of_batch["text"]):
+                    part = part_of_batch.slice(row, end - row)
+                    starts = _repeated(Windows(data, offsets, size), part["keys"]) if search else offsets[:0]
+                    gone = tokens.covered(starts, size, len(data))
+                    kept = np.concatenate([[0], np.cumsum(~gone)])[offsets]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            part["doc_id"], pa.array(np.diff(offsets)), pa.array(np.diff(offsets) - np.diff(kept)),
+                            tokens.span_lists(*tokens.runs(gone, offsets), offsets), tokens.strings(data[~gone], kept, pa.binary()),
+                        ],
+                        ["doc_id", "n_bytes", "n_removed", "removed", "kept"],
+                    )
 
     return run
 
@@ -196,21 +243,25 @@ def remove_repeated_strings(documents: DataFrame, size: int = 400, batches: int
     ``documents`` needs doc_id (long) and text (UTF-8); they enter the index in
     ``batches`` parts.  Returns doc_id, n_bytes, n_removed, removed (byte spans,
     end exclusive) and kept (the other bytes; a cut may split a character).  All
-    copies go, also within one document.  Null and short texts keep all.  A row
-    without doc_id is neither indexed nor changed.
+    copies go, also within one document and in repeated rows.  Null and short
+    texts keep all.  A row without doc_id is neither indexed nor changed.
     """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = TextsByDocument(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    release_shuffles(documents.sparkSession)
     index = SuffixLevels(size)
     for k in range(batches):
-        index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k).where("doc_id is not null"))
+        index.add(texts.read().where("doc_id is not null").where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k))
     lists = finished(index.by_document())
-    del index
-    joined = lambda a, b: a.unionByName(b).groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
-    near = finished(docs.join(lists, "doc_id", "left").mapInArrow(_runs(size), f"{_KEYS}, anchor long"))
-    lists = finished(joined(lists, _repeated_runs(near)))
-    strings = docs.join(lists, "doc_id", "left").mapInArrow(_strings(size), _KEYS)
-    lists = finished(joined(lists, keys_by_document(strings)))
-    return docs.join(lists, "doc_id", "left").mapInArrow(
+    index.remove()
+    decided = None
+    for depth in range(len(_grams(size))):
+        runs = WrittenTable(texts.read().join(lists, "doc_id").mapInArrow(_runs(size, depth), f"{_KEYS}, anchor long"))
+        found = _decided(runs.read()).groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+        if decided is not None:
+            found = found.unionByName(decided).groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+        lists = decided = finished(found)
+        runs.remove()
+    return texts.read().join(lists, "doc_id", "left").mapInArrow(
         _remove(size), "doc_id long, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
     )
 
