@@ -82,6 +82,14 @@ class Windows:
         hashes = tokens.span_hash(self.sums, starts[first], starts[first + lengths - 1] + self.size)
         return lengths, text[first], anchor[first], hashes
 
+    def places(self, starts: np.ndarray, lengths: np.ndarray, anchor: np.ndarray, gram: int) -> np.ndarray:
+        """How often the anchor of each run stands in that run; periodic text repeats it."""
+        if gram == self.size:
+            return lengths
+        spans = lengths + self.size - gram
+        run = np.repeat(np.arange(len(spans)), spans)
+        return np.bincount(run[self.prints(gram)[tokens.ranges(starts, spans)] == anchor[run]], minlength=len(spans))
+
     def sampled(self, gram: int) -> tuple[np.ndarray, np.ndarray]:
         """(positions, hashes) of the parts that are the smallest of some string of their own text."""
         prints, width = self.prints(gram), self.size - gram + 1
@@ -183,27 +191,33 @@ def _runs(size: int, depth: int):
                 for gram in grams[:depth]:
                     lengths, text, _, hashes = found.runs(chosen, gram)
                     chosen = chosen[np.repeat(listed(part["keys"], hashes ^ np.uint64(_SPLIT), text), lengths)]
-                _, text, anchor, hashes = found.runs(chosen, grams[depth])
+                lengths, text, anchor, hashes = found.runs(chosen, grams[depth])
+                first = chosen[np.cumsum(lengths) - lengths]
                 if not depth:
                     matched = listed(part["keys"], anchor, text)
-                    text, anchor, hashes = text[matched], anchor[matched], hashes[matched]
-                yield _counted(part["doc_id"], text, hashes, anchor=anchor.view(np.int64))
+                    first, lengths, text, anchor, hashes = (column[matched] for column in (first, lengths, text, anchor, hashes))
+                places = found.places(found.starts[first], lengths, anchor, grams[depth])
+                yield _counted(part["doc_id"], text, hashes, anchor=anchor.view(np.int64), places=places)
 
     return run
 
 
-def _decided(runs: DataFrame) -> DataFrame:
-    """(doc_id, key) of runs that occur again as a whole, and marks for those to be split.
+def _again(runs: DataFrame) -> DataFrame:
+    """The rows of ``runs`` with the total of their key and its first document."""
+    return runs.join(runs.groupBy("key").agg(F.sum("n").alias("total"), F.min("doc_id").alias("first_doc")), "key")
+
+
+def _to_split(rows: DataFrame) -> DataFrame:
+    """(doc_id, key) of marks for runs that may hold repeated strings though they are not all repeated.
 
-    A run found once is split.  It may still share strings with runs that do occur
-    again and have the same anchor, so the first document of each of those splits it too.
+    That takes a run found once whose anchor stands in another place too.  Runs
+    that do occur again may share strings with it if they have the same anchor,
+    so the first document of each of those splits it as well.
     """
-    total = runs.groupBy("key").agg(F.sum("n").alias("total"), F.min("doc_id").alias("first_doc"))
-    rows = runs.join(total, "key")
-    once, again = rows.where("total = 1"), rows.where("total > 1")
-    shared = again.where("doc_id = first_doc").join(once.select("anchor").distinct(), "anchor", "left_semi")
-    split = once.select("doc_id", "key").unionByName(shared.select("doc_id", "key"))
-    return again.select("doc_id", "key").unionByName(split.select("doc_id", F.col("key").bitwiseXOR(F.lit(_SPLIT)).alias("key")))
+    anchors = rows.groupBy("anchor").agg(F.sum(F.col("n") * F.col("places")).alias("places"), F.min("total").alias("fewest"))
+    unsure = anchors.where("places > 1 and fewest = 1").select("anchor")
+    split = rows.where("total = 1 or doc_id = first_doc").join(unsure, "anchor", "left_semi")
+    return split.select("doc_id", F.col("key").bitwiseXOR(F.lit(_SPLIT)).alias("key"))
 
 
 def _repeated(found: Windows, keys: pa.Array) -> np.ndarray:
@@ -253,10 +267,14 @@ def remove_repeated_strings(documents: DataFrame, size: int = 400, batches: int
         index.add(texts.read().where("doc_id is not null").where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k))
     lists = finished(index.by_document())
     index.remove()
-    decided = None
-    for depth in range(len(_grams(size))):
-        runs = WrittenTable(texts.read().join(lists, "doc_id").mapInArrow(_runs(size, depth), f"{_KEYS}, anchor long"))
-        found = _decided(runs.read()).groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
+    decided, last = None, len(_grams(size)) - 1
+    for depth in range(last + 1):
+        runs = WrittenTable(texts.read().join(lists, "doc_id").mapInArrow(_runs(size, depth), f"{_KEYS}, anchor long, places long"))
+        rows = _again(runs.read())
+        found = rows.where("total > 1").select("doc_id", "key")
+        if depth < last:
+            found = found.unionByName(_to_split(rows))
+        found = found.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
         if decided is not None:
             found = found.unionByName(decided).groupBy("doc_id").agg(F.flatten(F.collect_list("keys")).alias("keys"))
         lists = decided = finished(found)
