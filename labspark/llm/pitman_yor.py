@@ -1,14 +1,20 @@
 """Texts scored by a hierarchical Pitman-Yor language model of the corpus.
 
-Words are dishes of one restaurant.  New dishes come from a spelling model: a
-restaurant for each context of preceding bytes, whose parent is that of the
-shorter context.  Seating (how many tables serve a dish) is sampled by blocked
-Gibbs sweeps, each of which seats all customers of a dish anew given the others.
-Probabilities are averages over the sweeps after the first ones.
-
-Word counts come from all training texts through Spark aggregates.  Texts are
-scored without joining each word with its count: a block of texts asks for each
-of its distinct words once, in arrays that are shuffled by word hash.
+Every word is the context of the next one and has a restaurant of its own, whose
+dishes are the words that follow it.  All of them share one parent, the restaurant
+of single words.  New words come from a spelling model: a restaurant for each
+context of preceding bytes, whose parent is that of the shorter context.
+
+Seating (how many tables serve a dish) is sampled by blocked Gibbs steps: the
+tables of all pairs of words given their context and parent, then those of the
+parent, whose customers are the tables below it.  Each step averages several draws
+for every dish; the small spelling model runs whole sweeps.  Draws depend on the
+words alone, so the score of a text is the same however rows are partitioned.
+
+The probability of a word w after u is A(u, w) + B(u) P(w), with A = 0 for a pair
+that training texts lack.  Its logarithm is log B(u) + log P(w) + gain(u, w).  So
+the score of a text is a sum over its words and a sum over its pairs, and both are
+looked up apart: a block of texts asks for all its keys in arrays shuffled by hash.
 """
 
 from __future__ import annotations
@@ -22,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labspark.llm import tokens
-from labspark.llm.storage import ensure_checkpoint_dir, finished
+from labspark.llm.storage import WrittenTable, ensure_checkpoint_dir, finished
 
 DISCOUNT, STRENGTH = 0.7, 1.0
 SWEEPS, BURN_IN = 8, 3
@@ -32,9 +38,39 @@ _BLOCK_BYTES = 4 << 20
 #: The end of a text counts as a word; no word of a text has a space.
 END_WORD = b" end"
 _END = np.uint64(0x5EED0E4D)
-
-
-def seat(counts: np.ndarray, base: np.ndarray, tables: float, rng: np.random.Generator) -> np.ndarray:
+#: The context of a text's first word.
+_START = np.uint64(0x5EED057A)
+
+
+class KeyedDraws:
+    """Binomial draws that depend only on each row's own key and on how many came before."""
+
+    def __init__(self, keys: np.ndarray):
+        self.state = keys.copy()
+
+    def _uniform(self) -> np.ndarray:
+        self.state = tokens.mix(self.state + np.uint64(0x9E3779B97F4A7C15))
+        return ((self.state >> np.uint64(11)).astype(np.float64) + 0.5) / (1 << 53)
+
+    def binomial(self, n: np.ndarray, p: np.ndarray) -> np.ndarray:
+        """By inversion for small means, by the normal distribution for large ones."""
+        p = np.minimum(p, 1 - 1e-12)
+        one, two, mean = self._uniform(), self._uniform(), n * p
+        small = mean < 12
+        term = np.where(small, np.exp(n * np.log1p(-p)), 1.0)
+        below, drawn = term.copy(), np.zeros(len(n))
+        for k in range(1, 60):
+            more = small & (one > below) & (k <= n)
+            if not more.any():
+                break
+            drawn += more
+            term = term * np.maximum(n - k + 1, 0) / k * p / (1 - p)
+            below += term
+        normal = np.sqrt(-2 * np.log(one)) * np.cos(2 * np.pi * two)
+        return np.where(small, drawn, np.clip(np.rint(mean + normal * np.sqrt(mean * (1 - p))), 0, n))
+
+
+def seat(counts: np.ndarray, base: np.ndarray, tables: float | np.ndarray, rng: np.random.Generator | KeyedDraws) -> np.ndarray:
     """Sampled number of tables for dishes with ``counts`` customers and probability ``base``.
 
     ``tables`` is the restaurant's total.  Customers come in groups that double
@@ -122,16 +158,41 @@ def spelled_cells(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tup
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]):
-    """Blocks of texts: rows, bytes, words, and the distinct words with each one's number in the text."""
+    """Blocks of texts: rows, bytes and words."""
     for batch in batches:
         for row, end, data, offsets in tokens.slices(batch["text"], _BLOCK_BYTES):
-            words = tokens.Words(data, offsets, lower=True)
-            distinct, sample, number = np.unique(words.hashes, return_index=True, return_inverse=True)
-            yield batch.slice(row, end - row), data, words, distinct, sample, number
+            yield batch.slice(row, end - row), data, tokens.Words(data, offsets, lower=True)
+
+
+def _neighbours(words: tokens.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, word before, word) of every token, with the start before each text and the end after it."""
+    sizes = words.counts() + 1
+    text, place = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(words)) + words.text_of_word()
+    before, after = np.full(len(text), _START), np.full(len(text), _END)
+    after[place], before[place + 1] = words.hashes, words.hashes
+    return text, before, after
+
+
+def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    return before ^ (after << np.uint64(1) | after >> np.uint64(63))
+
+
+def _pair_key() -> Column:
+    """The same as ``_pair_keys``, of columns before and after."""
+    turned = F.shiftleft("after", 1).bitwiseOR(F.shiftrightunsigned("after", 63))
+    return F.col("before").bitwiseXOR(turned)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, _, words in _blocks(batches):
+        _, before, after = _neighbours(words)
+        _, sample, n = np.unique(_pair_keys(before, after), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(before[sample].view(np.int64)), pa.array(after[sample].view(np.int64)), pa.array(n)], ["before", "after", "n"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, data, words, distinct, sample, number in _blocks(batches):
+    for rows, data, words in _blocks(batches):
+        distinct, sample, number = np.unique(words.hashes, return_index=True, return_inverse=True)
         counts = np.bincount(number, minlength=len(distinct))
         lengths = words.ends[sample] - words.starts[sample]
         spelled = data[tokens.ranges(words.starts[sample], lengths)]
@@ -151,24 +212,36 @@ def _count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(previous[sample]), pa.array(n)], ["cell", "previous", "n"])
 
 
-def _seat_words(spelling, n_words: int):
-    """Mean number of tables of each word.  A batch of words stands for the restaurant in proportion."""
+def _mean_tables(counts: np.ndarray, base: np.ndarray, tables: float | np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Number of tables of each dish, averaged over draws, in restaurants with ``tables`` tables."""
+    # each draw starts anew, since the steps of one depend on the largest count of a batch
+    draws = [seat(counts, base, tables, KeyedDraws(tokens.mix(keys + np.uint64(k)))) for k in range(SWEEPS - BURN_IN)]
+    return np.mean(draws, axis=0)
+
+
+def _seat_words(spelling, tables: float):
+    """Tables of each word in the parent restaurant, where ``tables`` are taken in all."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = batch["n"].to_numpy().astype(np.float64)
             _, _, data, offsets = next(tokens.slices(batch["word"], 1 << 40), (0, 0, np.zeros(0, np.uint8), np.zeros(1, np.int64)))
             base = 10.0 ** spelling.value.log_probability(data, offsets[:-1], offsets[1:])
-            rng, taken, mean = np.random.default_rng(len(counts)), np.ones(len(counts)), np.zeros(len(counts))
-            for sweep in range(SWEEPS):
-                taken = seat(counts, base, taken.sum() * n_words / max(len(counts), 1), rng)
-                mean += taken * (sweep >= BURN_IN) / (SWEEPS - BURN_IN)
-            yield pa.RecordBatch.from_arrays([batch["hash"], batch["n"], pa.array(mean), pa.array(base)], ["hash", "n", "tables", "spelled"])
+            mean = _mean_tables(batch["customers"].to_numpy().astype(np.float64), base, tables, batch["hash"].to_numpy().view(np.uint64))
+            yield pa.RecordBatch.from_arrays([batch["hash"], batch["n"], batch["customers"], pa.array(mean), pa.array(base)], ["hash", "n", "customers", "tables", "spelled"])
 
     return run
 
 
-_ASKED = "block long, bucket int, doc_ids array<long>, lengths array<long>, words binary, spelling binary, text binary, word binary, times binary"
+def _seat_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tables of each word in the restaurant of the word before it."""
+    for batch in batches:
+        before, after = (batch[c].to_numpy().view(np.uint64) for c in ("before", "after"))
+        counts, base, taken = (batch[c].to_numpy().astype(np.float64) for c in ("n", "p", "taken"))
+        mean = _mean_tables(counts, base, taken, _pair_keys(before, after))
+        yield pa.RecordBatch.from_arrays([batch["before"], batch["after"], batch["n"], pa.array(mean.astype(np.float32))], ["before", "after", "n", "tables"])
+
+
+_ASKED = "block long, bucket int, doc_ids array<long>, marks array<long>, lengths array<long>, words binary, spelling binary, text binary, word binary, times binary"
 
 
 def _ask(spelling, buckets: int):
@@ -176,7 +249,8 @@ def _ask(spelling, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        for rows, data, words, distinct, sample, number in _blocks(batches):
+        for rows, data, words in _blocks(batches):
+            distinct, sample, number = np.unique(words.hashes, return_index=True, return_inverse=True)
             logs = spelling.value.log_probability(data, words.starts[sample], words.ends[sample]).astype(np.float32)
             text, key = tokens.distinct_pairs(words.text_of_word(), number)
             pairs, times = np.unique(words.text_of_word() * (len(distinct) + 1) + number, return_counts=True)
@@ -187,14 +261,14 @@ def _ask(spelling, buckets: int):
             place[by_bucket] = np.arange(len(distinct)) - starts[bucket[by_bucket]]
             order = np.argsort(bucket[key], kind="stable")
             pair_starts = np.searchsorted(bucket[key][order], np.arange(buckets + 1))
-            ids, lengths = rows["doc_id"].to_pylist(), (words.counts() + 1).tolist()
+            ids, marks, lengths = rows["doc_id"].to_pylist(), rows["mark"].to_pylist(), (words.counts() + 1).tolist()
             out = []
             for b in range(buckets):
                 mine, own = by_bucket[starts[b] : starts[b + 1]], order[pair_starts[b] : pair_starts[b + 1]]
                 if b and not len(mine):
                     continue
                 out.append((
-                    block, b, ids if not b else None, lengths if not b else None, distinct[mine].tobytes(), logs[mine].tobytes(),
+                    block, b, *((ids, marks, lengths) if not b else [None] * 3), distinct[mine].tobytes(), logs[mine].tobytes(),
                     text[own].astype(np.int32).tobytes(), place[key[own]].astype(np.int32).tobytes(), times[own].astype(np.int32).tobytes(),
                 ))
             block += 1
@@ -204,49 +278,120 @@ def _ask(spelling, buckets: int):
 
 
 _ASKED_NAMES = [c.split()[0] for c in _ASKED.split(", ")]
-_ASKED_TYPES = [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 5]
-_SUMS = "block long, doc_ids array<long>, lengths array<long>, known array<long>, base array<double>, score array<double>, spelled array<double>"
+_ASKED_TYPES = [pa.int64(), pa.int32(), *[pa.list_(pa.int64())] * 3, *[pa.binary()] * 5]
+_SUMS = "block long, doc_ids array<long>, marks array<long>, lengths array<long>, known array<long>, base array<double>, score array<double>, spelled array<double>"
+
 
+def _answer(new: float, unseen: float):
+    """Sums over the words of one bucket for every text that asked.
 
-def _answer(totals: dict):
-    """Sums over the words of one bucket for every text that asked."""
+    ``new`` is the parent's probability of a new table, ``unseen`` that of all words no training text has.
+    """
 
     def run(asked: pa.Table, counted: pa.Table) -> pa.Table:
         hashes = counted["hash"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
-        hashes, counts, tables = hashes[order], counted["n"].to_numpy()[order], counted["tables"].to_numpy()[order]
-        new = (STRENGTH + DISCOUNT * totals["tables"]) / (STRENGTH + totals["tokens"])
+        hashes, counts, known, back = hashes[order], *(counted[c].to_numpy()[order] for c in ("n", "p", "back"))
         out = []
         for row in asked.to_pylist():
             read = lambda name, kind: np.frombuffer(row[name], kind)
             words = read("words", np.uint64)
             at = np.minimum(np.searchsorted(hashes, words), max(len(hashes) - 1, 0))
             found = hashes[at] == words if len(hashes) else np.zeros(len(words), bool)
-            n, t = (np.where(found, x[at], 0) if len(hashes) else np.zeros(len(words)) for x in (counts, tables))
-            seated = np.maximum(n - DISCOUNT * t, 0) / (STRENGTH + totals["tokens"])
-            spelled = np.log10(seated + new * 10.0 ** read("spelling", np.float32).astype(np.float64) + 1e-300)
-            score = np.where(found, spelled, np.log10(new * totals["unseen"]))
+            n, p, b = (np.where(found, x[at], 0) if len(hashes) else np.zeros(len(words)) for x in (counts, known, back))
+            score = np.log10(np.where(found, p, new * unseen)) + b
+            spelled = np.where(found, score, np.log10(new) + read("spelling", np.float32))
             text, word, times = (read(c, np.int32) for c in ("text", "word", "times"))
             size = int(text.max()) + 1 if len(text) else 0
             total = lambda values: np.bincount(text, values[word] * times, minlength=size).tolist()
-            out.append((row["block"], row["doc_ids"], row["lengths"], [int(x) for x in total(found)], total(np.log10(n + 0.1)), total(score), total(spelled)))
-        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.list_(pa.float64())] * 3]
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 7, kinds)], names=[c.split()[0] for c in _SUMS.split(", ")])
+            out.append((row["block"], row["doc_ids"], row["marks"], row["lengths"], [int(x) for x in total(found)], total(np.log10(n + 0.1)), total(score), total(spelled)))
+        kinds = [pa.int64(), *[pa.list_(pa.int64())] * 4, *[pa.list_(pa.float64())] * 3]
+        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 8, kinds)], names=[c.split()[0] for c in _SUMS.split(", ")])
 
     return run
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    rows = table.to_pylist()
-    head = next(r for r in rows if r["doc_ids"] is not None)
-    size = len(head["doc_ids"])
-    sums = {c: np.zeros(size) for c in ("known", "base", "score", "spelled")}
-    for row in rows:
-        for name, total in sums.items():
-            total[: len(row[name])] += row[name]
-    return pa.table(
-        {"doc_id": pa.array(head["doc_ids"], pa.int64()), "n_tokens": pa.array(head["lengths"], pa.int64()), "known": pa.array(sums["known"].astype(np.int64)), "base": sums["base"], "score": sums["score"], "spelled": sums["spelled"]}
-    )
+def _add_up(*names: str):
+    """One row a text of a block: the columns of its first bucket and the sums of ``names`` over all buckets."""
+
+    def run(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        head = next(r for r in rows if r["doc_ids"] is not None)
+        sums = {c: np.zeros(len(head["doc_ids"])) for c in names}
+        for row in rows:
+            for name, total in sums.items():
+                total[: len(row[name])] += row[name]
+        kept = {"doc_id": "doc_ids", "mark": "marks"} | ({"n_tokens": "lengths"} if "lengths" in head else {})
+        return pa.table({c: pa.array(head[k], pa.int64()) for c, k in kept.items()} | sums)
+
+    return run
+
+
+_PAIRS_ASKED = "block long, bucket int, doc_ids array<long>, marks array<long>, sizes binary, pairs binary"
+
+
+def _ask_pairs(buckets: int):
+    """The pairs of words of each block by hash bucket, in the order of its texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for rows, _, words in _blocks(batches):
+            text, before, after = _neighbours(words)
+            keys = _pair_keys(before, after)
+            bucket = keys.view(np.int64) % buckets
+            order = np.argsort(bucket, kind="stable")
+            starts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            out = []
+            for b in range(buckets):
+                mine = order[starts[b] : starts[b + 1]]
+                if len(mine) or not b:
+                    sizes = np.bincount(text[mine], minlength=len(rows)).astype(np.int32)
+                    out.append((block, b, *((rows["doc_id"].to_pylist(), rows["mark"].to_pylist()) if not b else [None] * 2), sizes.tobytes(), keys[mine].tobytes()))
+            block += 1
+            kinds = [pa.int64(), pa.int32(), *[pa.list_(pa.int64())] * 2, *[pa.binary()] * 2]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], [c.split()[0] for c in _PAIRS_ASKED.split(", ")])
+
+    return run
+
+
+def _answer_pairs(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Summed gains over the pairs of one bucket for every text that asked."""
+    keys = known["pair"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    # one entry more, without gain, stands for all pairs that are not known
+    keys, gains = np.append(keys[order], np.uint64(0)), np.append(known["gain"].to_numpy()[order], np.float32(0))
+    out = []
+    for row in asked.to_pylist():
+        sizes, pairs = np.frombuffer(row["sizes"], np.int32), np.frombuffer(row["pairs"], np.uint64)
+        at = np.searchsorted(keys[:-1], pairs)
+        gain = np.where(keys[at] == pairs, gains[at], 0)
+        out.append((row["block"], row["doc_ids"], row["marks"], np.bincount(np.repeat(np.arange(len(sizes)), sizes), gain, len(sizes)).tolist()))
+    kinds = [pa.int64(), *[pa.list_(pa.int64())] * 2, pa.list_(pa.float64())]
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, kinds)], names=["block", "doc_ids", "marks", "gain"])
+
+
+class _Parent:
+    """The restaurant of single words, whose customers are the tables of all contexts."""
+
+    def __init__(self, counts: DataFrame, seating: DataFrame, spelling, tables: float):
+        customers = seating.groupBy(F.col("after").alias("hash")).agg(F.round(F.sum("tables")).cast("long").alias("customers"))
+        self.stored = WrittenTable(counts.join(customers, "hash").mapInArrow(_seat_words(spelling, tables), "hash long, n long, customers long, tables double, spelled double"))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("double")
+        sums = self.stored.read().agg(total("customers").alias("customers"), total("tables").alias("tables"), total("spelled").alias("spelled")).first()
+        self.customers, self.tables = sums.customers, sums.tables
+        self.new = (STRENGTH + DISCOUNT * sums.tables) / (STRENGTH + sums.customers)
+        self.unseen = max(1.0 - sums.spelled, 1e-6)
+
+    def words(self) -> DataFrame:
+        """hash, n and p, the probability of each word without context."""
+        seated = F.greatest(F.col("customers") - DISCOUNT * F.col("tables"), F.lit(0.0)) / (STRENGTH + self.customers)
+        return self.stored.read().select("hash", "n", (seated + self.new * F.col("spelled")).alias("p"))
+
+
+def _contexts(seating: DataFrame) -> DataFrame:
+    """Tables taken in the restaurant of each word, and the log10 probability of a new one."""
+    sums = seating.groupBy("before").agg(F.sum("tables").cast("double").alias("taken"), F.sum("n").alias("customers"))
+    return sums.select("before", "taken", F.log10((STRENGTH + DISCOUNT * F.col("taken")) / (STRENGTH + F.col("customers"))).alias("back"))
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -254,6 +399,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
 
     ``documents`` needs doc_id (long) and text.  Tokens are words split at spaces,
     in lower case for A to Z, and one end a text; a null text has only its end.
+    Repeated rows count each time in training, and each gets its score.
     Returns doc_id, n_tokens, n_known (tokens seen in training), train_tokens,
     base_score (word counts with 0.1 added), score (this model, in which all
     unseen words are one outcome, as in base_score) and spelled_score (the same,
@@ -261,35 +407,68 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counts = finished(
-        documents.where(training).select("text").mapInArrow(_count_words, "hash long, word binary, n long")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("mark"))
+    learned = documents.where(training).select("text")
+    counts = WrittenTable(
+        learned.mapInArrow(_count_words, "hash long, word binary, n long")
         .groupBy("hash").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
     )
     cells = (
-        counts.where(F.col("word") != F.lit(END_WORD)).select("word").mapInArrow(_count_spellings, "cell long, previous long, n long")
+        counts.read().where(F.col("word") != F.lit(END_WORD)).select("word").mapInArrow(_count_spellings, "cell long, previous long, n long")
         .groupBy("cell").agg(F.first("previous").alias("previous"), F.sum("n").alias("n")).toPandas()
     )
     spelling = spark.sparkContext.broadcast(Spelling(*(cells[c].to_numpy(np.int64) for c in ("cell", "previous", "n"))))
-    size = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
-    seated = finished(counts.mapInArrow(_seat_words(spelling, size.words), "hash long, n long, tables double, spelled double"))
-    end = seated.where(F.col("hash") == int(_END)).first()
-    sums = seated.where(F.col("hash") != int(_END)).agg(F.sum("tables").alias("tables"), F.sum("spelled").alias("spelled")).first()
-    totals = {"tokens": size.tokens, "tables": sums.tables or 0.0, "unseen": max(1.0 - (sums.spelled or 0.0), 1e-6)}
+    size = counts.read().agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
+    pairs = WrittenTable(learned.mapInArrow(_count_pairs, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n")))
+
+    # at first every pair has one table; a pair seen once keeps it, so only the others are drawn
+    first = pairs.read().withColumn("tables", F.lit(1.0).cast("float"))
+    start = _Parent(counts.read(), first, spelling, float(size.words))
+    repeated = WrittenTable(
+        pairs.read().where("n > 1").join(_contexts(first), "before").join(start.words().select(F.col("hash").alias("after"), "p"), "after")
+        .select("before", "after", "n", "taken", "p").mapInArrow(_seat_pairs, "before long, after long, n long, tables float")
+    )
+    seating = first.where("n = 1").unionByName(repeated.read())
+    parent = _Parent(counts.read(), seating, spelling, start.tables)
+    contexts = WrittenTable(_contexts(seating))
+    over = (F.col("n") - DISCOUNT * F.col("tables")) / ((STRENGTH + DISCOUNT * F.col("taken")) * F.col("p"))
+    gains = WrittenTable(
+        seating.join(contexts.read(), "before").join(parent.words().select(F.col("hash").alias("after"), "p"), "after")
+        .select(_pair_key().alias("pair"), F.log10(1 + F.greatest(over, F.lit(0.0))).cast("float").alias("gain"))
+    )
+    for table in (start.stored, repeated, pairs, counts):
+        table.remove()
 
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), texts.rdd.getNumPartitions())
-    asked = texts.mapInArrow(_ask(spelling, buckets), _ASKED)
+    found = gains.read().withColumn("bucket", F.pmod("pair", F.lit(buckets)).cast("int"))
+    gained = finished(
+        texts.mapInArrow(_ask_pairs(buckets), _PAIRS_ASKED).groupBy("bucket").cogroup(found.groupBy("bucket"))
+        .applyInArrow(_answer_pairs, "block long, doc_ids array<long>, marks array<long>, gain array<double>")
+        .groupBy("block").applyInArrow(_add_up("gain"), "doc_id long, mark long, gain double")
+        .groupBy("doc_id", "mark").agg(F.first("gain").alias("gain"))
+    )
+    gains.remove()
     bucket = F.expr(f"cast(pmod(cast(hash as decimal(20)) + if(hash < 0, 18446744073709551616, 0), {buckets}) as int)")
-    sums = asked.groupBy("bucket").cogroup(seated.withColumn("bucket", bucket).groupBy("bucket")).applyInArrow(_answer(totals), _SUMS)
-    scored = sums.groupBy("block").applyInArrow(_add_up, "doc_id long, n_tokens long, known long, base double, score double, spelled double")
+    known = parent.words().join(contexts.read().select(F.col("before").alias("hash"), "back"), "hash", "left").fillna(0.0, ["back"])
+    scored = finished(
+        texts.mapInArrow(_ask(spelling, buckets), _ASKED).groupBy("bucket").cogroup(known.withColumn("bucket", bucket).groupBy("bucket"))
+        .applyInArrow(_answer(parent.new, parent.unseen), _SUMS)
+        .groupBy("block").applyInArrow(_add_up("known", "base", "score", "spelled"), "doc_id long, mark long, n_tokens long, known double, base double, score double, spelled double")
+    )
+    end = parent.words().where(F.col("hash") == int(_END)).first()
+    opening = contexts.read().where(F.col("before") == int(_START)).first()
+    for table in (parent.stored, contexts):
+        table.remove()
     ends = end.n if end else 0
     log_all = np.log10(size.tokens + 0.1 * (size.words + 1))
-    end_score = np.log10(max(ends - DISCOUNT * (end.tables if end else 0), 0.1) / (STRENGTH + size.tokens))
-    return scored.select(
-        "doc_id", "n_tokens", (F.col("known") + F.lit(int(ends > 0))).alias("n_known"), F.lit(size.tokens).cast("long").alias("train_tokens"),
+    # every text has one start, as a context, and one end, as a word
+    frame = float(np.log10(end.p if end else parent.new * parent.unseen) + (opening.back if opening else 0.0))
+    same = scored["doc_id"].eqNullSafe(gained["doc_id"]) & (scored["mark"] == gained["mark"])
+    return scored.join(gained, same, "left").select(
+        scored["doc_id"], "n_tokens", (F.col("known").cast("long") + F.lit(int(ends > 0))).alias("n_known"), F.lit(size.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.lit(float(np.log10(ends + 0.1))) - F.col("n_tokens") * F.lit(float(log_all))).alias("base_score"),
-        (F.col("score") + F.lit(float(end_score))).alias("score"),
-        (F.col("spelled") + F.lit(float(end_score))).alias("spelled_score"),
+        (F.col("score") + F.col("gain") + F.lit(frame)).alias("score"),
+        (F.col("spelled") + F.col("gain") + F.lit(frame)).alias("spelled_score"),
     )
 
 
