@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labspark.llm import tokens
-from labspark.llm.storage import WrittenTable, ensure_checkpoint_dir, finished
+from labspark.llm.storage import WrittenTable, ensure_checkpoint_dir, finished, release_shuffles
 
 DISCOUNT, STRENGTH = 0.7, 1.0
 SWEEPS, BURN_IN = 8, 3
@@ -370,12 +370,18 @@ def _answer_pairs(asked: pa.Table, known: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, kinds)], names=["block", "doc_ids", "marks", "gain"])
 
 
+def _written(df: DataFrame) -> WrittenTable:
+    """``df`` as a table, once the shuffle files of earlier steps are gone."""
+    release_shuffles(df.sparkSession)
+    return WrittenTable(df)
+
+
 class _Parent:
     """The restaurant of single words, whose customers are the tables of all contexts."""
 
     def __init__(self, counts: DataFrame, seating: DataFrame, spelling, tables: float):
         customers = seating.groupBy(F.col("after").alias("hash")).agg(F.round(F.sum("tables")).cast("long").alias("customers"))
-        self.stored = WrittenTable(counts.join(customers, "hash").mapInArrow(_seat_words(spelling, tables), "hash long, n long, customers long, tables double, spelled double"))
+        self.stored = _written(counts.join(customers, "hash").mapInArrow(_seat_words(spelling, tables), "hash long, n long, customers long, tables double, spelled double"))
         total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("double")
         sums = self.stored.read().agg(total("customers").alias("customers"), total("tables").alias("tables"), total("spelled").alias("spelled")).first()
         self.customers, self.tables = sums.customers, sums.tables
@@ -419,24 +425,25 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     )
     spelling = spark.sparkContext.broadcast(Spelling(*(cells[c].to_numpy(np.int64) for c in ("cell", "previous", "n"))))
     size = counts.read().agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
-    pairs = WrittenTable(learned.mapInArrow(_count_pairs, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n")))
+    pairs = _written(learned.mapInArrow(_count_pairs, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n")))
 
     # at first every pair has one table; a pair seen once keeps it, so only the others are drawn
     first = pairs.read().withColumn("tables", F.lit(1.0).cast("float"))
-    start = _Parent(counts.read(), first, spelling, float(size.words))
-    repeated = WrittenTable(
-        pairs.read().where("n > 1").join(_contexts(first), "before").join(start.words().select(F.col("hash").alias("after"), "p"), "after")
+    # and every word its share of all tokens
+    shares = counts.read().select(F.col("hash").alias("after"), (F.col("n") / F.lit(float(max(size.tokens, 1)))).alias("p"))
+    repeated = _written(
+        pairs.read().where("n > 1").join(_contexts(first), "before").join(shares, "after")
         .select("before", "after", "n", "taken", "p").mapInArrow(_seat_pairs, "before long, after long, n long, tables float")
     )
     seating = first.where("n = 1").unionByName(repeated.read())
-    parent = _Parent(counts.read(), seating, spelling, start.tables)
-    contexts = WrittenTable(_contexts(seating))
+    parent = _Parent(counts.read(), seating, spelling, float(size.words))
+    contexts = _written(_contexts(seating))
     over = (F.col("n") - DISCOUNT * F.col("tables")) / ((STRENGTH + DISCOUNT * F.col("taken")) * F.col("p"))
-    gains = WrittenTable(
+    gains = _written(
         seating.join(contexts.read(), "before").join(parent.words().select(F.col("hash").alias("after"), "p"), "after")
         .select(_pair_key().alias("pair"), F.log10(1 + F.greatest(over, F.lit(0.0))).cast("float").alias("gain"))
     )
-    for table in (start.stored, repeated, pairs, counts):
+    for table in (repeated, pairs, counts):
         table.remove()
 
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), texts.rdd.getNumPartitions())
