@@ -49,7 +49,8 @@ def stream_qc_report(
     out = f"{work_root.rstrip('/')}/qc_report"
     writer = flagged.writeStream.format("parquet").outputMode("append").option("path", out)
     run_available(writer, f"{work_root.rstrip('/')}/_checkpoints/qc_report")
-    return spark.read.parquet(out)
+    # the declared columns also serve while no run has arrived
+    return spark.read.schema(flagged.schema).parquet(out)
 
 
 def stream_qc_summary(

@@ -78,6 +78,20 @@ def test_stream_qc_report_equals_batch(spark, root):
     _same(got.drop("qc_value_id"), want.drop("unique_id"), [])
 
 
+def test_a_stream_reads_a_table_kept_as_a_folder(spark, small_root):
+    source = tempfile.mkdtemp(prefix="run-source-", dir="/tmp")
+    work = tempfile.mkdtemp(prefix="run-work-", dir="/tmp")
+
+    def run():
+        return stream_qc.stream_qc_report(spark, source, small_root, work, file_glob="qc_values.parquet")
+
+    assert run().count() == 0  # nothing has arrived yet
+    spark.read.parquet(os.path.join(small_root, "qc_values.parquet")).repartition(3).write.parquet(f"{source}/qc_values.parquet")
+    t = LabTables(spark, small_root)
+    want = qc.qc_report(t.qc_analytes, t.qc_values, t.analytes, t.analyzers).filter(F.col("qc_date").isNotNull())
+    _same(run().drop("qc_value_id"), want.drop("unique_id"), [])
+
+
 def test_stream_qc_summary_equals_batch(spark, root):
     got = _drain_twice(
         lambda source, work: stream_qc.stream_qc_summary(spark, source, root, work, max_files_per_trigger=1),
