@@ -185,20 +185,19 @@ def orphan_rows(tables: Mapping[str, DataFrame], child: str, column: str, parent
 def find_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per child table, foreign-key column and missing parent key, with the number of rows carrying it.
 
-    Child keys are counted first (partial aggregation), so the anti-join only
-    sees distinct keys.  Null keys are not orphans.
+    Child and parent keys are counted together, so each task holds one table of
+    counts and neither side is sorted or joined.  Null keys are not orphans.
     """
     parts = []
     for child, column, parent, parent_key in FOREIGN_KEYS:
-        counted = (
-            tables[child].filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
+        carried = tables[child].select(F.col(column).alias("_key"), F.lit(1).alias("_child"), F.lit(None).cast("int").alias("_parent"))
+        present = tables[parent].select(F.col(parent_key).alias("_key"), F.lit(None).cast("int").alias("_child"), F.lit(1).alias("_parent"))
+        counted = carried.unionByName(present).filter(F.col("_key").isNotNull()).groupBy("_key").agg(
+            F.count("_child").alias("n_rows"), F.count("_parent").alias("_parents")
         )
-        keys = tables[parent].select(F.col(parent_key).alias(column)).distinct()
-        missing = counted.join(keys, column, "left_anti")
         parts.append(
-            missing.select(
-                F.lit(child).alias("table_name"), F.lit(column).alias("column_name"),
-                F.col(column).cast("string").alias("missing_key"), F.col("n_rows").cast("long").alias("n_rows"),
+            counted.filter("_parents = 0").select(
+                F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), F.col("_key").cast("string").alias("missing_key"), "n_rows"
             )
         )
     out = parts[0]

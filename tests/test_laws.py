@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 import math
 import os
 import statistics
@@ -305,3 +306,13 @@ def test_refreshed_reports_equal_their_jobs(spark, odd_root):
         got = lake.read_latest(spark, os.path.join(out, name)).select(*want.columns)
         assert counts[name] == want.count(), name
         assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key), name
+
+
+def test_orphans_are_counted_without_sorting_or_joining_the_tables(spark, odd_root):
+    found = quality.find_orphans_job(spark, odd_root)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Sort" not in plan
+    t = LabTables(spark, odd_root)
+    known = {r.order_id for r in t.lab_orders.collect()}
+    want = Counter(str(r.order_id) for r in t.customer_tests.collect() if r.order_id is not None and r.order_id not in known)
+    assert {r.missing_key: r.n_rows for r in found.where("table_name = 'customer_tests' and column_name = 'order_id'").collect()} == want
