@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from labspark.functions.timeofday import normalize_time, time_is_valid
 from labspark.functions.types import conform_types
+from labspark.operators.numbering import range_count
 from labspark.schemas import LAB_TABLES, TABLE_SCHEMAS, TIME_COLUMNS
 from labspark.sources import lake
 from labspark.sources.tables import table_path
@@ -76,8 +77,10 @@ def load_lab_tables(
 # Header-less comma-separated text: a null is an empty field, empty text is a
 # quoted empty field, quotes inside text are doubled, and spaces are kept.
 _CSV_COMMON = {"header": "false", "sep": ",", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd"}
+# Files stay short, since a file with line breaks inside fields is read by one task.
+ROWS_PER_FILE = 1_000_000
 CSV_WRITE_OPTIONS = {
-    **_CSV_COMMON, "nullValue": "", "emptyValue": '""',
+    **_CSV_COMMON, "nullValue": "", "emptyValue": '""', "maxRecordsPerFile": str(ROWS_PER_FILE),
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 # On reading, a quoted empty field is first read as a NUL character (which
@@ -92,9 +95,29 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+$"
+
+
+def csv_read_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """``CSV_READ_OPTIONS`` for these files, letting tasks share a file where that is safe.
+
+    Spark can't split a file whose fields may hold line breaks.  So the lines are
+    looked through first: when each one is a whole record and all end alike,
+    the files are read line by line, and one task never reads more than a split.
+    """
+    line = F.col("value")
+    unsafe = (line.contains('"') & ~line.rlike(_RECORD)) | line.rlike(r"(?s)\r.|^[\x00-\x20]+$")
+    found = spark.read.option("lineSep", "\n").text(path).agg(
+        F.max(unsafe).alias("unsafe"), F.min(line.endswith("\r")).alias("all_cr"), F.max(line.endswith("\r")).alias("any_cr")
+    ).first()
+    by_line = not found["unsafe"] and found["all_cr"] == found["any_cr"]
+    return CSV_READ_OPTIONS | {"multiLine": "false" if by_line else "true"}
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read header-less delimited text written by :func:`write_csv` with a declared schema."""
-    df = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**csv_read_options(spark, path)).csv(path)
     return df.select(
         *[
             F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
@@ -114,10 +137,14 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two frames hold the same multiset of rows.
 
     Each row is counted +1 on the left and -1 on the right and the counts are
-    summed per distinct row: a single, partially aggregated shuffle.
+    summed per distinct row in a single shuffle.  Large tables are dealt over
+    more tasks than the session's usual number, so that each keeps its size.
     """
     cols = left.columns
     tagged = left.select(*cols, F.lit(1).alias("_side")).unionByName(right.select(*cols, F.lit(-1).alias("_side")))
+    tasks = left.count() // ROWS_PER_FILE
+    if tasks > range_count(left):
+        tagged = tagged.repartition(tasks, *cols)
     return tagged.groupBy(*cols).agg(F.sum("_side").alias("_net")).filter(F.col("_net") != 0).isEmpty()
 
 

@@ -103,3 +103,26 @@ def test_exported_tables_load_again(spark, odd_root):
         assert r.rows_rejected == 0 and r.rows_in == source.count()
         assert files.same_rows(source, lake.read_latest(spark, f"{target}/{r.table_name}"))
         assert r.nulls == sum(v is None for row in source.collect() for v in row)
+
+
+@pytest.mark.parametrize("city, broken", [("Oslo", False), ('The "Hague", NL', False), ("Two\nlines", True), ("Two\rlines", True)])
+def test_tasks_share_a_text_file_unless_fields_hold_line_breaks(spark, city, broken):
+    path = _new_folder("text")
+    rows = [(i, city if i % 2 else "", None if i % 3 else "x") for i in range(6000)]
+    table = spark.createDataFrame(rows, "id long, city string, note string")
+    files.write_csv(table.coalesce(1), path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        back = files.read_csv(spark, path, table.schema)
+        assert (back.rdd.getNumPartitions() == 1) == broken
+        assert files.same_rows(table, back)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_exported_files_stay_short(spark, monkeypatch):
+    monkeypatch.setitem(files.CSV_WRITE_OPTIONS, "maxRecordsPerFile", "100")
+    path = _new_folder("text")
+    files.write_csv(spark.range(1000).coalesce(1), path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 10
+    assert 0 < files.ROWS_PER_FILE <= 1_000_000
