@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from labspark.functions.timeofday import normalize_time
 from labspark.schemas import TABLE_SCHEMAS, TIME_COLUMNS
 from labspark.sources import lake
-from labspark.sources.files import CSV_READ_OPTIONS, EXPORTED_TABLES
+from labspark.sources.files import CSV_READ_OPTIONS, EXPORTED_TABLES, csv_read_options
 
 _LINE = "_line"
 #: How the reader marks a quoted empty field, which must not become a null.
@@ -22,7 +22,7 @@ _QUOTED_EMPTY = CSV_READ_OPTIONS["emptyValue"]
 def _read_fields(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Every field as text, by position; ``_line`` holds the text of rows with a wrong number of fields."""
     fields = [StructField(f.name, StringType(), True) for f in TABLE_SCHEMAS[name].fields]
-    options = CSV_READ_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _LINE}
+    options = csv_read_options(spark, path) | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _LINE}
     return spark.read.schema(StructType([*fields, StructField(_LINE, StringType(), True)])).options(**options).csv(path)
 
 

@@ -126,3 +126,16 @@ def test_exported_files_stay_short(spark, monkeypatch):
     files.write_csv(spark.range(1000).coalesce(1), path)
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 10
     assert 0 < files.ROWS_PER_FILE <= 1_000_000
+
+
+def test_text_with_windows_line_ends_loads_from_many_tasks(spark):
+    source, target = _new_folder("texts"), _new_folder("loaded")
+    os.makedirs(f"{source}/qc_values")
+    with open(f"{source}/qc_values/part.csv", "w", newline="") as f:
+        f.write("".join(f'{i},10,"5.5",2024-3-7,7:10\r\n' for i in range(3000)))  # made-up control runs
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert csv_load._read_fields(spark, f"{source}/qc_values", "qc_values").rdd.getNumPartitions() > 1
+        assert tuple(csv_load.load_csv_tables(spark, source, target, ["qc_values"]).first()) == ("qc_values", 3000, 3000, 0, 0)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
