@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections import Counter
 import math
 import os
 import statistics
 import tempfile
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from labspark.operators.current import current_tests
-from labspark.plans import billing, identity, intake, qc, quality, results, statistics as stats, worklists
+from labspark.plans import billing, identity, intake, qc, quality, refresh, results, statistics as stats, worklists
 from labspark.sources import files, lake
 from labspark.sources.tables import LabTables
 
@@ -316,3 +315,10 @@ def test_orphans_are_counted_without_sorting_or_joining_the_tables(spark, odd_ro
     known = {r.order_id for r in t.lab_orders.collect()}
     want = Counter(str(r.order_id) for r in t.customer_tests.collect() if r.order_id is not None and r.order_id not in known)
     assert {r.missing_key: r.n_rows for r in found.where("table_name = 'customer_tests' and column_name = 'order_id'").collect()} == want
+
+
+def test_refreshed_reports_share_the_stored_current_tests(spark, small_root):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    refresh.refresh_reports(spark, small_root, target, changed=["analyzers"]).collect()
+    stored = lake.read_latest(spark, f"{target}/_current_tests")
+    assert files.same_rows(current_tests(LabTables(spark, small_root).customer_tests), stored)
