@@ -20,11 +20,13 @@ looked up apart: a block of texts asks for all its keys in arrays shuffled by ha
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from labspark.llm import tokens
@@ -34,7 +36,9 @@ DISCOUNT, STRENGTH = 0.7, 1.0
 SWEEPS, BURN_IN = 8, 3
 #: Bits of a hashed three-byte context; with 256 bytes each, this bounds the spelling model.
 _CONTEXT_BITS = 14
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
+#: Training tokens for each bucket of words in which texts look up their words.
+_BUCKET_TOKENS = 4 << 20
 #: The end of a text counts as a word; no word of a text has a space.
 END_WORD = b" end"
 _END = np.uint64(0x5EED0E4D)
@@ -177,17 +181,99 @@ def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return before ^ (after << np.uint64(1) | after >> np.uint64(63))
 
 
-def _pair_key() -> Column:
-    """The same as ``_pair_keys``, of columns before and after."""
-    turned = F.shiftleft("after", 1).bitwiseOR(F.shiftrightunsigned("after", 63))
-    return F.col("before").bitwiseXOR(turned)
+def _arrays(table: pa.Table | pa.RecordBatch, **kinds: type) -> list[np.ndarray]:
+    """The values of binary columns, all rows after one another."""
+    return [np.frombuffer(b"".join(x for x in table[name].to_pylist() if x is not None), kind) for name, kind in kinds.items()]
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, _, words in _blocks(batches):
-        _, before, after = _neighbours(words)
-        _, sample, n = np.unique(_pair_keys(before, after), return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(before[sample].view(np.int64)), pa.array(after[sample].view(np.int64)), pa.array(n)], ["before", "after", "n"])
+class Grid:
+    """Cells for pairs of words: the word before decides the row, the word after it the column.
+
+    A cell needs the figures of only the words in its row and column, so pairs
+    never move to meet them.  Cells are handled in ``PARTS`` groups of rows, of
+    which one at a time is shuffled.
+    """
+
+    PARTS = 4
+    #: Tokens of a cell, on average.
+    TOKENS = 1 << 20
+
+    def __init__(self, tokens_in_all: int):
+        self.side = min(self.PARTS * int(np.ceil((tokens_in_all / self.TOKENS) ** 0.5 / self.PARTS + 1e-9)), 252)
+
+    def cells(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        side = np.uint64(self.side)
+        return (before % side * side + after % side).astype(np.uint16)
+
+    def part(self, rows: DataFrame, part: int) -> DataFrame:
+        return rows.where(F.floor(F.col("cell") / self.side) % self.PARTS == part)
+
+    def spread(self, words: DataFrame, kind: int, part: int) -> DataFrame:
+        """Columns hash and value of ``words`` for every cell of a part that needs them, as packed rows."""
+        side, parts = self.side, self.PARTS
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = [(b["hash"].to_numpy().view(np.uint64), b["value"].to_numpy()) for b in batches]
+            if not held:
+                return
+            hashes, values = (np.concatenate(column) for column in zip(*held))
+            line = hashes % np.uint64(side)
+            for k in range(part if kind == _CONTEXT else 0, side, parts if kind == _CONTEXT else 1):
+                one, value = hashes[line == k].tobytes(), values[line == k].astype(np.float64).tobytes()
+                cells = range(k * side, (k + 1) * side) if kind == _CONTEXT else [r * side + k for r in range(part, side, parts)]
+                for cell in cells:
+                    yield _packed(cell=[cell], kind=[kind], one=[one], value=[value])
+
+        return words.mapInArrow(run, _PACKED)
+
+
+#: Rows of a cell: its pairs, their tables, words as contexts, words as followers, and pairs that a block of texts asks for.
+_PAIRS, _TABLES, _CONTEXT, _FOLLOWER, _ASKING = range(5)
+_PACKED = "cell int, kind int, block long, doc_ids array<long>, marks array<long>, one binary, two binary, n binary, value binary"
+_PACKED_TYPES = {"cell": pa.int32(), "kind": pa.int32(), "block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "marks": pa.list_(pa.int64())} | {c: pa.binary() for c in ("one", "two", "n", "value")}
+
+
+def _packed(**columns: list) -> pa.RecordBatch:
+    rows = len(columns["cell"])
+    return pa.RecordBatch.from_arrays([pa.array(columns.get(c, [None] * rows), t) for c, t in _PACKED_TYPES.items()], list(_PACKED_TYPES))
+
+
+def _summed_pairs(before: np.ndarray, after: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs with their totals; pairs of one context stand together, which compresses well."""
+    new = lambda x: np.concatenate([[True], x[1:] != x[:-1]])[: len(x)]
+    keys = before >> np.uint64(40) << np.uint64(40) | _pair_keys(before, after) & np.uint64((1 << 40) - 1)
+    order = np.argsort(keys)
+    changed = new(before[order]) | new(after[order])
+    if (changed & ~new(keys[order])).any():  # different pairs with one key may stand mixed
+        order = np.lexsort((after, before))
+        changed = new(before[order]) | new(after[order])
+    before, after, first = before[order], after[order], np.flatnonzero(changed)
+    return before[first], after[first], np.add.reduceat(n[order], first) if len(first) else n
+
+
+def _by_cell(cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each cell with the places where it stands, in their order."""
+    order = np.argsort(cells, kind="stable")
+    edges = np.flatnonzero(np.diff(cells[order])) + 1
+    for mine in np.split(order, edges) if len(order) else []:
+        yield int(cells[mine[0]]), mine
+
+
+def _count_pairs(grid: Grid):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, words in _blocks(batches):
+            _, before, after = _neighbours(words)
+            before, after, n = _summed_pairs(before, after, np.ones(len(before), np.int64))
+            for cell, mine in _by_cell(grid.cells(before, after)):
+                yield _packed(cell=[cell], kind=[_PAIRS], one=[before[mine].tobytes()], two=[after[mine].tobytes()], n=[n[mine].tobytes()])
+
+    return run
+
+
+def _add_pairs(table: pa.Table) -> pa.Table:
+    """The pairs of one cell, each once."""
+    before, after, n = _summed_pairs(*_arrays(table, one=np.uint64, two=np.uint64, n=np.int64))
+    return pa.Table.from_batches([_packed(cell=[table["cell"][0].as_py()], kind=[_PAIRS], one=[before.tobytes()], two=[after.tobytes()], n=[n.tobytes()])])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,9 +300,15 @@ def _count_spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def _mean_tables(counts: np.ndarray, base: np.ndarray, tables: float | np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Number of tables of each dish, averaged over draws, in restaurants with ``tables`` tables."""
-    # each draw starts anew, since the steps of one depend on the largest count of a batch
-    draws = [seat(counts, base, tables, KeyedDraws(tokens.mix(keys + np.uint64(k)))) for k in range(SWEEPS - BURN_IN)]
-    return np.mean(draws, axis=0)
+    mean, steps = np.zeros(len(counts)), np.ceil(np.log2(np.maximum(counts, 1)))
+    tables = np.broadcast_to(tables, counts.shape)
+    # most dishes have few customers and need few steps, so dishes of a like size are drawn together
+    for size in np.unique(steps):
+        mine = np.flatnonzero(steps == size)
+        # each draw starts anew, since the steps of one depend on the largest count
+        draws = [seat(counts[mine], base[mine], tables[mine], KeyedDraws(tokens.mix(keys[mine] + np.uint64(k)))) for k in range(SWEEPS - BURN_IN)]
+        mean[mine] = np.mean(draws, axis=0)
+    return mean
 
 
 def _seat_words(spelling, tables: float):
@@ -232,13 +324,55 @@ def _seat_words(spelling, tables: float):
     return run
 
 
-def _seat_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tables of each word in the restaurant of the word before it."""
+def _totals(words: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct words with the sums of their values."""
+    distinct, number = np.unique(words, return_inverse=True)
+    return distinct, *(np.bincount(number, x, len(distinct)) for x in values)
+
+
+def _successors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many different words follow each word in a cell."""
     for batch in batches:
-        before, after = (batch[c].to_numpy().view(np.uint64) for c in ("before", "after"))
-        counts, base, taken = (batch[c].to_numpy().astype(np.float64) for c in ("n", "p", "taken"))
-        mean = _mean_tables(counts, base, taken, _pair_keys(before, after))
-        yield pa.RecordBatch.from_arrays([batch["before"], batch["after"], batch["n"], pa.array(mean.astype(np.float32))], ["before", "after", "n", "tables"])
+        for k in range(len(batch)):
+            words, taken = _totals(*_arrays(batch.slice(k, 1), one=np.uint64), None)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(taken.astype(np.float64))], ["hash", "value"])
+
+
+def _looked_up(table: pa.Table, kind: int, wanted: np.ndarray) -> np.ndarray:
+    """The values of ``wanted`` words, all of which the cell has."""
+    words, values = _arrays(table.filter(pc.equal(table["kind"], kind)), one=np.uint64, value=np.float64)
+    order = np.argsort(words)
+    return values[order][np.searchsorted(words[order], wanted)]
+
+
+_SEATS = "cell int, tables binary, before binary, taken binary, customers binary, after binary, served binary"
+
+
+def _seat_pairs(table: pa.Table) -> pa.Table:
+    """Tables of each word in the restaurants of the words before it, with their sums, for one cell.
+
+    A pair seen once has one table, so only the others are drawn and kept.
+    """
+    before, after, n = _arrays(table.filter(pc.equal(table["kind"], _PAIRS)), one=np.uint64, two=np.uint64, n=np.int64)
+    tables, again = np.ones(len(n)), n > 1
+    if again.any():
+        taken, base = _looked_up(table, _CONTEXT, before[again]), _looked_up(table, _FOLLOWER, after[again])
+        tables[again] = _mean_tables(n[again].astype(np.float64), base, taken, _pair_keys(before[again], after[again])).astype(np.float32)
+    columns = [tables[again].astype(np.float32), *_totals(before, tables, n), *_totals(after, tables)]
+    names = [c.split()[0] for c in _SEATS.split(", ")]
+    return pa.table({"cell": pa.array([table["cell"][0].as_py()], pa.int32())} | {c: pa.array([x.tobytes()], pa.binary()) for c, x in zip(names[1:], columns)})
+
+
+def _unpacked(*names: str):
+    """One row a word: its hash and the figures in the other columns."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                columns = _arrays(batch.slice(k, 1), **{c: np.float64 if j else np.int64 for j, c in enumerate(names)})
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], list(names))
+
+    return run
 
 
 _ASKED = "block long, bucket int, doc_ids array<long>, marks array<long>, lengths array<long>, words binary, spelling binary, text binary, word binary, times binary"
@@ -251,9 +385,13 @@ def _ask(spelling, buckets: int):
         block = TaskContext.get().partitionId() << 32
         for rows, data, words in _blocks(batches):
             distinct, sample, number = np.unique(words.hashes, return_index=True, return_inverse=True)
-            logs = spelling.value.log_probability(data, words.starts[sample], words.ends[sample]).astype(np.float32)
-            text, key = tokens.distinct_pairs(words.text_of_word(), number)
-            pairs, times = np.unique(words.text_of_word() * (len(distinct) + 1) + number, return_counts=True)
+            text = words.text_of_word()
+            # all words of training texts are known, so only those of other texts may need their spelling
+            logs, new = np.zeros(len(distinct), np.float32), np.zeros(len(distinct), bool)
+            new[number[~rows["learned"].to_numpy(zero_copy_only=False)[text]]] = True
+            logs[new] = spelling.value.log_probability(data, words.starts[sample[new]], words.ends[sample[new]])
+            pairs, times = np.unique(text * (len(distinct) + 1) + number, return_counts=True)
+            text, key = np.divmod(pairs, len(distinct) + 1)
             bucket = (distinct % np.uint64(buckets)).astype(np.int64)
             by_bucket = np.argsort(bucket, kind="stable")
             place = np.empty(len(distinct), np.int64)
@@ -327,47 +465,54 @@ def _add_up(*names: str):
     return run
 
 
-_PAIRS_ASKED = "block long, bucket int, doc_ids array<long>, marks array<long>, sizes binary, pairs binary"
-
-
-def _ask_pairs(buckets: int):
-    """The pairs of words of each block by hash bucket, in the order of its texts."""
+def _ask_pairs(grid: Grid, part: int):
+    """The pairs of words of each block by cell, in the order of its texts, and the texts themselves."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for rows, _, words in _blocks(batches):
             text, before, after = _neighbours(words)
+            mine = np.flatnonzero(before % np.uint64(grid.side) % np.uint64(grid.PARTS) == part)
+            text, before, after = text[mine], before[mine], after[mine]
             keys = _pair_keys(before, after)
-            bucket = keys.view(np.int64) % buckets
-            order = np.argsort(bucket, kind="stable")
-            starts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            out = []
-            for b in range(buckets):
-                mine = order[starts[b] : starts[b + 1]]
-                if len(mine) or not b:
-                    sizes = np.bincount(text[mine], minlength=len(rows)).astype(np.int32)
-                    out.append((block, b, *((rows["doc_id"].to_pylist(), rows["mark"].to_pylist()) if not b else [None] * 2), sizes.tobytes(), keys[mine].tobytes()))
+            # the first row of a block says which texts it holds
+            names = {"doc_ids": [rows["doc_id"].to_pylist()], "marks": [rows["mark"].to_pylist()]}
+            for cell, mine in _by_cell(grid.cells(before, after)):
+                first = np.flatnonzero(np.diff(text[mine], prepend=-1))
+                sizes = np.diff(np.append(first, len(mine))).astype(np.int32)
+                yield _packed(cell=[cell], kind=[_ASKING], block=[block], **names, one=[keys[mine].tobytes()], two=[text[mine][first].astype(np.int32).tobytes()], n=[sizes.tobytes()])
+                names = {}
             block += 1
-            kinds = [pa.int64(), pa.int32(), *[pa.list_(pa.int64())] * 2, *[pa.binary()] * 2]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], [c.split()[0] for c in _PAIRS_ASKED.split(", ")])
 
     return run
 
 
-def _answer_pairs(asked: pa.Table, known: pa.Table) -> pa.Table:
-    """Summed gains over the pairs of one bucket for every text that asked."""
-    keys = known["pair"].to_numpy().view(np.uint64)
+def _answer_pairs(table: pa.Table) -> pa.Table:
+    """Summed gains over the pairs of one cell for every text that asked."""
+    before, after, n = _arrays(table.filter(pc.equal(table["kind"], _PAIRS)), one=np.uint64, two=np.uint64, n=np.int64)
+    tables = np.ones(len(n))
+    tables[n > 1] = _arrays(table.filter(pc.equal(table["kind"], _TABLES)), value=np.float32)[0]
+    fresh = (STRENGTH + DISCOUNT * _looked_up(table, _CONTEXT, before)) * _looked_up(table, _FOLLOWER, after) if len(n) else tables
+    keys = _pair_keys(before, after)
     order = np.argsort(keys)
     # one entry more, without gain, stands for all pairs that are not known
-    keys, gains = np.append(keys[order], np.uint64(0)), np.append(known["gain"].to_numpy()[order], np.float32(0))
+    keys, gains = np.append(keys[order], np.uint64(0)), np.append(np.log10(1 + np.maximum((n - DISCOUNT * tables) / fresh, 0))[order], 0)
     out = []
-    for row in asked.to_pylist():
-        sizes, pairs = np.frombuffer(row["sizes"], np.int32), np.frombuffer(row["pairs"], np.uint64)
+    for row in table.filter(pc.equal(table["kind"], _ASKING)).to_pylist():
+        pairs, sizes = np.frombuffer(row["one"], np.uint64), np.frombuffer(row["n"], np.int32)
         at = np.searchsorted(keys[:-1], pairs)
-        gain = np.where(keys[at] == pairs, gains[at], 0)
-        out.append((row["block"], row["doc_ids"], row["marks"], np.bincount(np.repeat(np.arange(len(sizes)), sizes), gain, len(sizes)).tolist()))
-    kinds = [pa.int64(), *[pa.list_(pa.int64())] * 2, pa.list_(pa.float64())]
-    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 4, kinds)], names=["block", "doc_ids", "marks", "gain"])
+        gain = np.add.reduceat(np.where(keys[at] == pairs, gains[at], 0), np.cumsum(sizes) - sizes)
+        out.append((row["block"], row["doc_ids"], row["marks"], row["two"], gain.tobytes()))
+    kinds = [pa.int64(), *[pa.list_(pa.int64())] * 2, pa.binary(), pa.binary()]
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, kinds)], names=["block", "doc_ids", "marks", "texts", "gain"])
+
+
+def _add_gains(table: pa.Table) -> pa.Table:
+    """The gains of a block's texts over all cells."""
+    texts, gains = _arrays(table, texts=np.int32, gain=np.float64)
+    head = next(r for r in table.select(["doc_ids", "marks"]).to_pylist() if r["doc_ids"] is not None)
+    sums = np.bincount(texts, gains, len(head["doc_ids"]))
+    return pa.table({"doc_id": pa.array(head["doc_ids"], pa.int64()), "mark": pa.array(head["marks"], pa.int64()), "gain": sums})
 
 
 def _written(df: DataFrame) -> WrittenTable:
@@ -379,8 +524,8 @@ def _written(df: DataFrame) -> WrittenTable:
 class _Parent:
     """The restaurant of single words, whose customers are the tables of all contexts."""
 
-    def __init__(self, counts: DataFrame, seating: DataFrame, spelling, tables: float):
-        customers = seating.groupBy(F.col("after").alias("hash")).agg(F.round(F.sum("tables")).cast("long").alias("customers"))
+    def __init__(self, counts: DataFrame, served: DataFrame, spelling, tables: float):
+        customers = served.groupBy("hash").agg(F.round(F.sum("served")).cast("long").alias("customers"))
         self.stored = _written(counts.join(customers, "hash").mapInArrow(_seat_words(spelling, tables), "hash long, n long, customers long, tables double, spelled double"))
         total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("double")
         sums = self.stored.read().agg(total("customers").alias("customers"), total("tables").alias("tables"), total("spelled").alias("spelled")).first()
@@ -394,10 +539,54 @@ class _Parent:
         return self.stored.read().select("hash", "n", (seated + self.new * F.col("spelled")).alias("p"))
 
 
-def _contexts(seating: DataFrame) -> DataFrame:
-    """Tables taken in the restaurant of each word, and the log10 probability of a new one."""
-    sums = seating.groupBy("before").agg(F.sum("tables").cast("double").alias("taken"), F.sum("n").alias("customers"))
-    return sums.select("before", "taken", F.log10((STRENGTH + DISCOUNT * F.col("taken")) / (STRENGTH + F.col("customers"))).alias("back"))
+def _union(*rows: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, rows)
+
+
+class _Pairs:
+    """All pairs of words in training texts by cell, and the restaurant of each word."""
+
+    def __init__(self, learned: DataFrame, grid: Grid):
+        self.grid = grid
+        counted = learned.mapInArrow(_count_pairs(grid), _PACKED)
+        self.stored = _written(counted.groupBy("cell").applyInArrow(_add_pairs, _PACKED))
+
+    def _met(self, part: int, contexts: DataFrame, followers: DataFrame, *more: DataFrame) -> GroupedData:
+        """The cells of a part with their pairs and the values of their words."""
+        words = self.grid.spread(contexts, _CONTEXT, part), self.grid.spread(followers, _FOLLOWER, part)
+        return _union(self.grid.part(self.stored.read(), part), *words, *more).groupBy("cell")
+
+    def seat(self, shares: DataFrame) -> DataFrame:
+        """Draw the tables of all pairs; ``shares`` are the words' first probabilities.  Returns the sums by cell."""
+        # at first every pair has one table
+        first = _written(self.stored.read().select("one").mapInArrow(_successors, "hash long, value double").groupBy("hash").agg(F.sum("value").alias("value")))
+        self.seats = [_written(self._met(part, first.read(), shares).applyInArrow(_seat_pairs, _SEATS)) for part in range(Grid.PARTS)]
+        first.remove()
+        return _union(*(seats.read() for seats in self.seats))
+
+    def drop_sums(self) -> None:
+        """Keep only the tables of the pairs."""
+        kept = _union(*(seats.read() for seats in self.seats)).select("cell", "tables")
+        self.tables = _written(kept)
+        for seats in self.seats:
+            seats.remove()
+
+    def gains(self, texts: DataFrame, contexts: DataFrame, followers: DataFrame) -> DataFrame:
+        """(doc_id, mark, gain): what the known pairs of a text add to its score."""
+        nothing = [F.lit(None).cast(t).alias(c) for c, t in (x.split() for x in _PACKED.split(", ")) if c not in ("cell", "kind", "value")]
+        tables = self.tables.read().select("cell", F.lit(_TABLES).alias("kind"), F.col("tables").alias("value"), *nothing)
+        parts = []
+        for part in range(Grid.PARTS):
+            asked = texts.mapInArrow(_ask_pairs(self.grid, part), _PACKED)
+            answers = self._met(part, contexts, followers, self.grid.part(tables, part), asked).applyInArrow(
+                _answer_pairs, "block long, doc_ids array<long>, marks array<long>, texts binary, gain binary"
+            )
+            by_text = answers.groupBy("block").applyInArrow(_add_gains, "doc_id long, mark long, gain double")
+            # repeated rows have equal gains
+            parts.append(finished(by_text.groupBy("doc_id", "mark").agg(F.first("gain").alias("gain"))))
+        self.stored.remove()
+        self.tables.remove()
+        return _union(*parts).groupBy("doc_id", "mark").agg(F.sum("gain").alias("gain"))
 
 
 def score_texts(documents: DataFrame, training: Column) -> DataFrame:
@@ -413,7 +602,7 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("mark"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("mark"), F.coalesce(training, F.lit(False)).alias("learned"))
     learned = documents.where(training).select("text")
     counts = WrittenTable(
         learned.mapInArrow(_count_words, "hash long, word binary, n long")
@@ -425,45 +614,32 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     )
     spelling = spark.sparkContext.broadcast(Spelling(*(cells[c].to_numpy(np.int64) for c in ("cell", "previous", "n"))))
     size = counts.read().agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
-    pairs = _written(learned.mapInArrow(_count_pairs, "before long, after long, n long").groupBy("before", "after").agg(F.sum("n").alias("n")))
-
-    # at first every pair has one table; a pair seen once keeps it, so only the others are drawn
-    first = pairs.read().withColumn("tables", F.lit(1.0).cast("float"))
-    # and every word its share of all tokens
-    shares = counts.read().select(F.col("hash").alias("after"), (F.col("n") / F.lit(float(max(size.tokens, 1)))).alias("p"))
-    repeated = _written(
-        pairs.read().where("n > 1").join(_contexts(first), "before").join(shares, "after")
-        .select("before", "after", "n", "taken", "p").mapInArrow(_seat_pairs, "before long, after long, n long, tables float")
-    )
-    seating = first.where("n = 1").unionByName(repeated.read())
-    parent = _Parent(counts.read(), seating, spelling, float(size.words))
-    contexts = _written(_contexts(seating))
-    over = (F.col("n") - DISCOUNT * F.col("tables")) / ((STRENGTH + DISCOUNT * F.col("taken")) * F.col("p"))
-    gains = _written(
-        seating.join(contexts.read(), "before").join(parent.words().select(F.col("hash").alias("after"), "p"), "after")
-        .select(_pair_key().alias("pair"), F.log10(1 + F.greatest(over, F.lit(0.0))).cast("float").alias("gain"))
-    )
-    for table in (repeated, pairs, counts):
-        table.remove()
-
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), texts.rdd.getNumPartitions())
-    found = gains.read().withColumn("bucket", F.pmod("pair", F.lit(buckets)).cast("int"))
-    gained = finished(
-        texts.mapInArrow(_ask_pairs(buckets), _PAIRS_ASKED).groupBy("bucket").cogroup(found.groupBy("bucket"))
-        .applyInArrow(_answer_pairs, "block long, doc_ids array<long>, marks array<long>, gain array<double>")
-        .groupBy("block").applyInArrow(_add_up("gain"), "doc_id long, mark long, gain double")
-        .groupBy("doc_id", "mark").agg(F.first("gain").alias("gain"))
+    pairs = _Pairs(learned, Grid(size.tokens))
+    # at first every word has its share of all tokens
+    seated = pairs.seat(counts.read().select("hash", (F.col("n") / F.lit(float(max(size.tokens, 1)))).alias("value")))
+    served = seated.select(F.col("after").alias("hash"), "served").mapInArrow(_unpacked("hash", "served"), "hash long, served double")
+    parent = _Parent(counts.read(), served, spelling, float(size.words))
+    counts.remove()
+    by_context = seated.select(F.col("before").alias("hash"), "taken", "customers").mapInArrow(
+        _unpacked("hash", "taken", "customers"), "hash long, taken double, customers double"
     )
-    gains.remove()
+    sums = by_context.groupBy("hash").agg(F.sum("taken").alias("taken"), F.sum("customers").alias("customers"))
+    # log10 probability of a new table in the restaurant of each word
+    back = F.log10((STRENGTH + DISCOUNT * F.col("taken")) / (STRENGTH + F.col("customers")))
+    contexts = _written(sums.select("hash", "taken", back.alias("back")))
+    pairs.drop_sums()
+    gained = pairs.gains(texts, contexts.read().select("hash", F.col("taken").alias("value")), parent.words().select("hash", F.col("p").alias("value")))
+
+    buckets = max(8, size.tokens // _BUCKET_TOKENS)
     bucket = F.expr(f"cast(pmod(cast(hash as decimal(20)) + if(hash < 0, 18446744073709551616, 0), {buckets}) as int)")
-    known = parent.words().join(contexts.read().select(F.col("before").alias("hash"), "back"), "hash", "left").fillna(0.0, ["back"])
+    known = parent.words().join(contexts.read().select("hash", "back"), "hash", "left").fillna(0.0, ["back"])
     scored = finished(
         texts.mapInArrow(_ask(spelling, buckets), _ASKED).groupBy("bucket").cogroup(known.withColumn("bucket", bucket).groupBy("bucket"))
         .applyInArrow(_answer(parent.new, parent.unseen), _SUMS)
         .groupBy("block").applyInArrow(_add_up("known", "base", "score", "spelled"), "doc_id long, mark long, n_tokens long, known double, base double, score double, spelled double")
     )
     end = parent.words().where(F.col("hash") == int(_END)).first()
-    opening = contexts.read().where(F.col("before") == int(_START)).first()
+    opening = contexts.read().where(F.col("hash") == int(_START)).first()
     for table in (parent.stored, contexts):
         table.remove()
     ends = end.n if end else 0
@@ -471,11 +647,12 @@ def score_texts(documents: DataFrame, training: Column) -> DataFrame:
     # every text has one start, as a context, and one end, as a word
     frame = float(np.log10(end.p if end else parent.new * parent.unseen) + (opening.back if opening else 0.0))
     same = scored["doc_id"].eqNullSafe(gained["doc_id"]) & (scored["mark"] == gained["mark"])
+    gain = F.coalesce("gain", F.lit(0.0))
     return scored.join(gained, same, "left").select(
         scored["doc_id"], "n_tokens", (F.col("known").cast("long") + F.lit(int(ends > 0))).alias("n_known"), F.lit(size.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.lit(float(np.log10(ends + 0.1))) - F.col("n_tokens") * F.lit(float(log_all))).alias("base_score"),
-        (F.col("score") + F.col("gain") + F.lit(frame)).alias("score"),
-        (F.col("spelled") + F.col("gain") + F.lit(frame)).alias("spelled_score"),
+        (F.col("score") + gain + F.lit(frame)).alias("score"),
+        (F.col("spelled") + gain + F.lit(frame)).alias("spelled_score"),
     )
 
 
